@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import div_or_null, div_or_zero, sum_or_zero
-from vitrine.operators.facts import thresholds_row, unique_side
+from vitrine.operators.facts import TIERED_LINES_CTE, thresholds_row, unique_side
 from vitrine.operators.ranking import global_rank
 
 GROUP_ORDER = {"High only": 0, "High overlap medium": 1, "High overlap low": 2, "High + medium + low": 3}
@@ -297,3 +297,229 @@ def cross_sell_opportunity(panel: DataFrame, rate: float = 0.10) -> DataFrame:
                              F.col("high_only_customers") * F.lit(rate) * F.col("_rev_gap"))
     names = ["high_only_customers", "frequency_gap", "aov_gap", "revenue_opportunity"]
     return stats.select(*[F.col(c).cast("double") for c in names]).unpivot([], names, "metric", "value")
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what the queries return.
+
+_PANEL_CTE = "WITH" + TIERED_LINES_CTE + """,
+groups AS (
+  SELECT customer_id, CAST(year(order_date) AS INTEGER) AS year,
+         COUNT(DISTINCT order_id) AS all_orders, COALESCE(SUM(net_revenue), 0) AS all_revenue,
+         COUNT(DISTINCT order_id) FILTER (WHERE price_tier = 'High') AS high_orders,
+         COALESCE(SUM(net_revenue) FILTER (WHERE price_tier = 'High'), 0) AS high_revenue,
+         COALESCE(SUM(gross_margin) FILTER (WHERE price_tier = 'High'), 0) AS high_profit,
+         BOOL_OR(price_tier = 'Medium') AS has_medium, BOOL_OR(price_tier = 'Low') AS has_low
+  FROM tiered WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+  GROUP BY 1, 2 HAVING BOOL_OR(price_tier = 'High')
+), grouped AS (
+  SELECT customer_id, year, all_orders, all_revenue, high_orders, high_revenue, high_profit,
+         CASE WHEN NOT has_medium AND NOT has_low THEN 'High only'
+              WHEN has_medium AND NOT has_low THEN 'High overlap medium'
+              WHEN NOT has_medium AND has_low THEN 'High overlap low'
+              ELSE 'High + medium + low' END AS customer_group
+  FROM groups
+), panel AS (
+  SELECT g.customer_id, g.year,
+         CASE WHEN EXISTS (SELECT 1 FROM grouped p WHERE p.customer_id = g.customer_id AND p.year = g.year - 1)
+              THEN 'Old customer' ELSE 'New customer' END AS status,
+         g.customer_group, g.all_orders, g.high_orders, g.high_revenue, g.high_profit,
+         365.0 / g.all_orders AS frequency, g.high_revenue / g.high_orders AS aov
+  FROM grouped g
+  UNION ALL
+  SELECT g.customer_id, g.year + 1, 'Dropped customer from last year', g.customer_group, 0, 0, 0.0, 0.0, 0.0, 0.0
+  FROM grouped g
+  WHERE NOT EXISTS (SELECT 1 FROM grouped n WHERE n.customer_id = g.customer_id AND n.year = g.year + 1)
+)"""
+
+CUSTOMER_YEAR_GROUPS_SQL = _PANEL_CTE + "\nSELECT * FROM grouped\n"
+
+CUSTOMER_LIFECYCLE_SQL = _PANEL_CTE + "\nSELECT * FROM panel\n"
+
+_KPI_CTE = _PANEL_CTE + """,
+k AS (
+  SELECT year, customer_group, status, COUNT(DISTINCT customer_id) AS customers, AVG(frequency) AS avg_frequency,
+         AVG(aov) AS avg_aov, SUM(high_revenue) AS high_revenue, SUM(high_profit) AS high_profit
+  FROM panel GROUP BY 1, 2, 3
+), kpis AS (
+  SELECT year, customer_group, status, customers, avg_frequency, avg_aov, high_revenue, high_profit,
+         LAG(customers) OVER w AS prev_customers,
+         (customers - LAG(customers) OVER w) / NULLIF(LAG(customers) OVER w, 0) AS customers_change,
+         LAG(avg_frequency) OVER w AS prev_avg_frequency,
+         (avg_frequency - LAG(avg_frequency) OVER w) / NULLIF(LAG(avg_frequency) OVER w, 0) AS avg_frequency_change,
+         LAG(avg_aov) OVER w AS prev_avg_aov,
+         (avg_aov - LAG(avg_aov) OVER w) / NULLIF(LAG(avg_aov) OVER w, 0) AS avg_aov_change
+  FROM k WINDOW w AS (PARTITION BY customer_group, status ORDER BY year)
+)"""
+
+LIFECYCLE_KPIS_SQL = _KPI_CTE + "\nSELECT * FROM kpis\n"
+
+REVENUE_CHANGE_DRIVERS_SQL = _KPI_CTE + """,
+yr AS (SELECT year, SUM(high_revenue) AS year_revenue FROM kpis GROUP BY year)
+SELECT k.year, k.customer_group, k.status, k.high_revenue, yr.year_revenue,
+       CASE WHEN yr.year_revenue = 0 THEN 0 ELSE k.high_revenue / yr.year_revenue END AS revenue_share,
+       LAG(k.high_revenue) OVER w AS prev_revenue,
+       k.high_revenue - LAG(k.high_revenue) OVER w AS revenue_change,
+       (k.high_revenue - LAG(k.high_revenue) OVER w) / NULLIF(LAG(k.high_revenue) OVER w, 0) AS revenue_pct_change,
+       yr.year_revenue - py.year_revenue AS year_total_change,
+       (k.high_revenue - LAG(k.high_revenue) OVER w) / NULLIF(yr.year_revenue - py.year_revenue, 0) AS driver_share
+FROM kpis k JOIN yr USING (year) LEFT JOIN yr py ON py.year = k.year - 1
+WINDOW w AS (PARTITION BY k.customer_group, k.status ORDER BY k.year)
+"""
+
+HIGH_VALUE_GROUP_SUMMARY_SQL = _PANEL_CTE + """,
+g AS (
+  SELECT year, customer_group, SUM(high_profit) AS high_profit,
+         SUM(SUM(high_profit)) OVER (PARTITION BY year) AS total_high_profit
+  FROM panel GROUP BY 1, 2
+), f AS (SELECT * FROM g WHERE total_high_profit > 0)
+SELECT year, customer_group, high_profit, total_high_profit,
+       CASE customer_group WHEN 'High only' THEN 0 WHEN 'High overlap medium' THEN 1
+                           WHEN 'High overlap low' THEN 2 WHEN 'High + medium + low' THEN 3 ELSE 99 END AS group_order,
+       CASE WHEN total_high_profit = 0 THEN 0 ELSE high_profit / total_high_profit END AS profit_share,
+       LAG(high_profit) OVER w AS prev_high_profit, high_profit - LAG(high_profit) OVER w AS high_profit_change,
+       (high_profit - LAG(high_profit) OVER w) / NULLIF(LAG(high_profit) OVER w, 0) AS pct_change_vs_last_year,
+       (high_profit - LAG(high_profit) OVER w) / NULLIF(total_high_profit, 0) AS pct_contribute_to_year_change
+FROM f WINDOW w AS (PARTITION BY customer_group ORDER BY year)
+"""
+
+_HC_LINES_CTE = "WITH" + TIERED_LINES_CTE + """,
+hc AS (
+  SELECT * FROM tiered WHERE customer_id IN (SELECT customer_id FROM tiered WHERE price_tier = 'High'
+                                             AND customer_id IS NOT NULL)
+)"""
+
+HIGH_CUSTOMER_LINES_SQL = _HC_LINES_CTE + """
+SELECT order_id, product_id, customer_id, order_date, tier_price, price_tier, quantity, net_revenue, cogs_value,
+       gross_margin FROM hc
+"""
+
+ORDER_MIX_BY_BUCKET_SQL = _HC_LINES_CTE + """
+SELECT price_tier, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS lines, COUNT(DISTINCT customer_id) AS customers,
+       CAST(SUM(quantity) AS BIGINT) AS quantity, COALESCE(SUM(net_revenue), 0) AS net_revenue,
+       COALESCE(SUM(gross_margin), 0) AS gross_margin
+FROM hc GROUP BY price_tier
+"""
+
+ORDER_MIX_BY_PRODUCT_SQL = _HC_LINES_CTE + """
+SELECT product_id, tier_price, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS lines,
+       COUNT(DISTINCT customer_id) AS customers, CAST(SUM(quantity) AS BIGINT) AS quantity,
+       COALESCE(SUM(net_revenue), 0) AS net_revenue, COALESCE(SUM(gross_margin), 0) AS gross_margin
+FROM hc GROUP BY product_id, tier_price
+"""
+
+_PARETO_CTE = "WITH" + TIERED_LINES_CTE + """,
+per AS (
+  SELECT t.customer_id, c.gender, c.age_group, COALESCE(SUM(t.net_revenue), 0) AS revenue,
+         COALESCE(SUM(t.cogs_value), 0) AS cost
+  FROM tiered t JOIN customers c ON t.customer_id = c.customer_id
+  WHERE t.price_tier = 'High' AND c.gender IS NOT NULL AND c.age_group IS NOT NULL
+  GROUP BY 1, 2, 3
+), kept AS (SELECT *, revenue - cost AS profit FROM per WHERE revenue - cost > 0),
+pareto AS (
+  SELECT customer_id, gender, age_group, revenue, cost, profit,
+         ROW_NUMBER() OVER (ORDER BY profit DESC, customer_id) AS rank,
+         ROW_NUMBER() OVER (ORDER BY profit DESC, customer_id) / COUNT(*) OVER () AS customer_share,
+         SUM(profit) OVER (ORDER BY profit DESC, customer_id ROWS UNBOUNDED PRECEDING) AS cum_profit,
+         SUM(profit) OVER (ORDER BY profit DESC, customer_id ROWS UNBOUNDED PRECEDING) / SUM(profit) OVER ()
+           AS cum_profit_share
+  FROM kept
+)"""
+
+CUSTOMER_PARETO_SQL = _PARETO_CTE + "\nSELECT * FROM pareto\n"
+
+PARETO_CHECKPOINTS_SQL = _PARETO_CTE + """,
+t AS (SELECT * FROM (VALUES (0.01), (0.05), (0.1), (0.2), (0.5), (1.0)) v(customer_share_target)),
+r AS (
+  SELECT customer_share_target,
+         CASE WHEN (SELECT COUNT(*) FROM pareto) = 0 THEN 0
+              ELSE GREATEST(CAST(ceil((SELECT COUNT(*) FROM pareto) * customer_share_target) AS BIGINT), 1) END
+           AS target_rank
+  FROM t
+)
+SELECT r.customer_share_target, r.target_rank, COALESCE(p.cum_profit_share, 0) AS cum_profit_share
+FROM r LEFT JOIN pareto p ON p.rank = r.target_rank
+"""
+
+TOP_CUSTOMERS_SQL = _PARETO_CTE + """
+SELECT customer_id, gender, age_group, profit, rank, cum_profit_share FROM pareto WHERE rank <= 30
+"""
+
+RETENTION_OPPORTUNITY_SQL = _PANEL_CTE + """,
+last AS (SELECT MAX(year) AS y FROM panel WHERE status <> 'Dropped customer from last year'),
+d AS (
+  SELECT year, COUNT(DISTINCT customer_id) AS n FROM panel
+  WHERE status = 'Dropped customer from last year' AND year <= (SELECT y FROM last) GROUP BY year
+), s AS (
+  SELECT (SELECT AVG(n) FROM d) AS avg_dropped_per_year,
+         (SELECT AVG(high_revenue) FROM panel WHERE status = 'Old customer') AS old_customer_revenue
+)
+SELECT 'avg_dropped_per_year' AS metric, avg_dropped_per_year AS value FROM s
+UNION ALL SELECT 'customers_retained', avg_dropped_per_year * 0.15 FROM s
+UNION ALL SELECT 'old_customer_revenue', old_customer_revenue FROM s
+UNION ALL SELECT 'revenue_opportunity', avg_dropped_per_year * 0.15 * old_customer_revenue FROM s
+"""
+
+CROSS_SELL_OPPORTUNITY_SQL = _PANEL_CTE + """,
+a AS (SELECT * FROM panel WHERE status <> 'Dropped customer from last year'),
+s AS (
+  SELECT CAST(COUNT(DISTINCT customer_id) FILTER (WHERE customer_group = 'High only') AS DOUBLE) AS n,
+         AVG(frequency) FILTER (WHERE customer_group <> 'High only')
+           - AVG(frequency) FILTER (WHERE customer_group = 'High only') AS frequency_gap,
+         AVG(aov) FILTER (WHERE customer_group <> 'High only')
+           - AVG(aov) FILTER (WHERE customer_group = 'High only') AS aov_gap,
+         AVG(high_revenue) FILTER (WHERE customer_group <> 'High only')
+           - AVG(high_revenue) FILTER (WHERE customer_group = 'High only') AS revenue_gap
+  FROM a
+)
+SELECT 'high_only_customers' AS metric, n AS value FROM s
+UNION ALL SELECT 'frequency_gap', frequency_gap FROM s
+UNION ALL SELECT 'aov_gap', aov_gap FROM s
+UNION ALL SELECT 'revenue_opportunity', n * 0.10 * revenue_gap FROM s
+"""
+
+CUSTOMER_STATUS_FACTORS_SQL = _PANEL_CTE + """,
+exp AS (
+  SELECT o.order_id, o.customer_id, o.order_date,
+         o.order_id IN (SELECT order_id FROM order_returns) AS is_returned,
+         COALESCE((SELECT BOOL_OR(l.promo_id IS NOT NULL) FROM order_lines l WHERE l.order_id = o.order_id), FALSE)
+           AS has_promo,
+         (SELECT AVG(s.ship_date - o.order_date) FROM shipments s WHERE s.order_id = o.order_id) AS shipping_time,
+         (SELECT AVG(r.rating) FROM reviews r WHERE r.order_id = o.order_id) AS avg_rating
+  FROM shop_orders o
+), metrics AS (
+  SELECT customer_id, CAST(year(order_date) AS INTEGER) AS year,
+         COUNT(*) FILTER (WHERE is_returned) / COUNT(*) AS return_rate,
+         COUNT(*) FILTER (WHERE has_promo) / COUNT(*) AS promo_rate,
+         AVG(shipping_time) AS avg_shipping_time, AVG(avg_rating) AS avg_rating
+  FROM exp WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT p.status AS customer_status, AVG(m.return_rate) AS Return_Rate, AVG(m.avg_rating) AS Avg_Review,
+       AVG(m.avg_shipping_time) AS Avg_Shipping_Time, AVG(m.promo_rate) AS Promo_Rate
+FROM panel p JOIN metrics m ON m.customer_id = p.customer_id
+ AND m.year = CASE WHEN p.status = 'Dropped customer from last year' THEN p.year - 1 ELSE p.year END
+GROUP BY p.status
+"""
+
+_NEW_ORDERS_CTE = _PANEL_CTE + """,
+new_orders AS (
+  SELECT o.order_source, CAST(year(o.order_date) AS INTEGER) AS year, COUNT(*) AS total_orders
+  FROM shop_orders o
+  WHERE o.order_date IS NOT NULL AND o.customer_id IS NOT NULL
+    AND EXISTS (SELECT 1 FROM panel p WHERE p.customer_id = o.customer_id AND p.year = year(o.order_date)
+                AND p.status = 'New customer')
+  GROUP BY 1, 2
+)"""
+
+NEW_CUSTOMER_ORDERS_SQL = _NEW_ORDERS_CTE + "\nSELECT * FROM new_orders\n"
+
+TRAFFIC_CONVERSION_SQL = _NEW_ORDERS_CTE + """,
+ts AS (
+  SELECT traffic_source, CAST(year(date) AS INTEGER) AS year, CAST(COALESCE(SUM(sessions), 0) AS BIGINT) AS total_sessions,
+         SUM(bounce_rate * sessions) FILTER (WHERE bounce_rate IS NOT NULL)
+           / NULLIF(SUM(sessions) FILTER (WHERE bounce_rate IS NOT NULL), 0) AS avg_bounce_rate
+  FROM web_traffic GROUP BY 1, 2
+)
+SELECT ts.year, ts.traffic_source, ts.total_sessions, CAST(COALESCE(n.total_orders, 0) AS BIGINT) AS total_orders,
+       COALESCE(n.total_orders, 0) / NULLIF(ts.total_sessions, 0) AS conversion_rate, ts.avg_bounce_rate
+FROM ts LEFT JOIN new_orders n ON n.order_source = ts.traffic_source AND n.year = ts.year
+"""

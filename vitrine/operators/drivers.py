@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import div_or_null, sum_or_zero
 from vitrine.operators.customers import DROPPED, NEW
-from vitrine.operators.facts import unique_side
+from vitrine.operators.facts import TIERED_LINES_CTE, unique_side
 
 
 def order_experience(shop_orders: DataFrame, order_lines: DataFrame, order_returns: DataFrame,
@@ -119,3 +119,59 @@ def high_customer_promo_sources(shop_orders: DataFrame, order_lines: DataFrame,
     total = per.agg(F.sum("order_count").alias("_all"))
     return per.crossJoin(F.broadcast(total)).select(
         "order_source", "order_count", div_or_null(F.col("order_count").cast("double"), "_all").alias("share"))
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what the queries return.
+
+_EXPERIENCE_CTE = """
+exp AS (
+  SELECT o.order_id, o.customer_id, o.order_date,
+         o.order_id IN (SELECT order_id FROM order_returns) AS is_returned,
+         COALESCE((SELECT BOOL_OR(l.promo_id IS NOT NULL) FROM order_lines l WHERE l.order_id = o.order_id), FALSE)
+           AS has_promo,
+         (SELECT AVG(s.ship_date - o.order_date) FROM shipments s WHERE s.order_id = o.order_id) AS shipping_time,
+         (SELECT AVG(r.rating) FROM reviews r WHERE r.order_id = o.order_id) AS avg_rating
+  FROM shop_orders o
+), metrics AS (
+  SELECT customer_id, CAST(year(order_date) AS INTEGER) AS year, COUNT(*) AS total_orders,
+         COUNT(*) FILTER (WHERE is_returned) AS returned_orders, COUNT(*) FILTER (WHERE has_promo) AS promo_orders,
+         COUNT(*) FILTER (WHERE is_returned) / COUNT(*) AS return_rate,
+         COUNT(*) FILTER (WHERE has_promo) / COUNT(*) AS promo_rate,
+         AVG(shipping_time) AS avg_shipping_time, AVG(avg_rating) AS avg_rating
+  FROM exp WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+)"""
+
+ORDER_EXPERIENCE_SQL = "WITH" + _EXPERIENCE_CTE + "\nSELECT * FROM exp\n"
+
+CUSTOMER_YEAR_METRICS_SQL = "WITH" + _EXPERIENCE_CTE + "\nSELECT * FROM metrics\n"
+
+TRAFFIC_SUMMARY_SQL = """
+SELECT traffic_source, CAST(year(date) AS INTEGER) AS year, CAST(COALESCE(SUM(sessions), 0) AS BIGINT) AS total_sessions,
+       SUM(bounce_rate * sessions) FILTER (WHERE bounce_rate IS NOT NULL)
+         / NULLIF(SUM(sessions) FILTER (WHERE bounce_rate IS NOT NULL), 0) AS avg_bounce_rate
+FROM web_traffic GROUP BY 1, 2
+"""
+
+HIGH_CUSTOMER_PROMO_SOURCES_SQL = "WITH" + TIERED_LINES_CTE + """,
+o AS (
+  SELECT order_source, order_id FROM shop_orders
+  WHERE customer_id IN (SELECT customer_id FROM tiered WHERE price_tier = 'High' AND customer_id IS NOT NULL)
+    AND order_id IN (SELECT order_id FROM order_lines WHERE promo_id IS NOT NULL)
+), c AS (SELECT order_source, COUNT(DISTINCT order_id) AS order_count FROM o GROUP BY order_source)
+SELECT order_source, order_count, order_count / SUM(order_count) OVER () AS share FROM c
+"""
+
+HIGH_CUSTOMER_CATEGORIES_SQL = "WITH" + TIERED_LINES_CTE + """,
+f AS (
+  SELECT l.product_id, l.quantity, l.quantity * COALESCE(p.price, l.unit_price) AS gross_revenue, p.category
+  FROM order_lines l LEFT JOIN products p ON l.product_id = p.product_id
+  LEFT JOIN shop_orders o ON l.order_id = o.order_id
+  WHERE o.customer_id IN (SELECT customer_id FROM tiered WHERE price_tier = 'High' AND customer_id IS NOT NULL)
+    AND p.category IS NOT NULL
+), c AS (
+  SELECT category, CAST(SUM(quantity) AS BIGINT) AS total_quantity, COALESCE(SUM(gross_revenue), 0) AS total_revenue,
+         COUNT(DISTINCT product_id) AS unique_products
+  FROM f GROUP BY category
+)
+SELECT *, total_revenue / NULLIF(SUM(total_revenue) OVER (), 0) AS revenue_share FROM c
+"""

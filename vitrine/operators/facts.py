@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.ranking import exact_percentiles
@@ -143,5 +143,80 @@ def tiered_lines(tables: ShopTables) -> DataFrame:
     return price_bucket(fact, price_thresholds(tables.products))
 
 
-def sales_fact_from(spark: SparkSession, tables: ShopTables) -> DataFrame:
-    return sales_fact(tables.order_lines, tables.products, tables.shop_orders)
+# Reference SQL (DuckDB, over the raw tables as views) stating what the queries return.
+
+SALES_FACT_SQL = """
+SELECT l.order_id, l.product_id, o.customer_id, o.order_date,
+       CAST(date_trunc('month', o.order_date) AS DATE) AS order_month,
+       l.quantity,
+       l.quantity * COALESCE(p.price, l.unit_price) AS gross_revenue,
+       l.quantity * l.unit_price - COALESCE(l.discount_amount, 0) AS net_revenue,
+       l.quantity * p.cogs AS cogs_value,
+       l.quantity * l.unit_price - COALESCE(l.discount_amount, 0) - l.quantity * p.cogs AS gross_margin,
+       CASE WHEN l.quantity * COALESCE(p.price, l.unit_price) > 0
+            THEN COALESCE(l.discount_amount, 0) / (l.quantity * COALESCE(p.price, l.unit_price))
+            ELSE 0 END AS discount_rate
+FROM order_lines l
+LEFT JOIN products p ON l.product_id = p.product_id
+LEFT JOIN shop_orders o ON l.order_id = o.order_id
+"""
+
+PRICE_THRESHOLDS_SQL = """
+SELECT 'medium_start_p40' AS metric, quantile_cont(price, 0.4) AS value FROM products WHERE price IS NOT NULL
+UNION ALL
+SELECT 'high_start_p70', quantile_cont(price, 0.7) FROM products WHERE price IS NOT NULL
+"""
+
+PRICE_BUCKET_SQL = """
+WITH t AS (
+  SELECT quantile_cont(price, 0.4) AS p40, quantile_cont(price, 0.7) AS p70 FROM products WHERE price IS NOT NULL
+), f AS (
+  SELECT l.order_id, l.product_id, o.customer_id, o.order_date,
+         COALESCE(p.price, l.unit_price) AS tier_price, l.quantity,
+         l.quantity * l.unit_price - COALESCE(l.discount_amount, 0) AS net_revenue,
+         l.quantity * p.cogs AS cogs_value
+  FROM order_lines l
+  LEFT JOIN products p ON l.product_id = p.product_id
+  LEFT JOIN shop_orders o ON l.order_id = o.order_id
+)
+SELECT order_id, product_id, customer_id, order_date, tier_price,
+       CASE WHEN tier_price IS NULL OR tier_price < t.p40 THEN 'Low'
+            WHEN tier_price < t.p70 THEN 'Medium' ELSE 'High' END AS price_tier,
+       quantity, net_revenue, cogs_value, net_revenue - cogs_value AS gross_margin
+FROM f, t
+"""
+
+KEY_UNIQUENESS_CHECK_SQL = """
+WITH k AS (
+  SELECT 'products.product_id' AS key_name, CAST(product_id AS VARCHAR) AS k FROM products
+  UNION ALL SELECT 'shop_orders.order_id', CAST(order_id AS VARCHAR) FROM shop_orders
+  UNION ALL SELECT 'customers.customer_id', CAST(customer_id AS VARCHAR) FROM customers
+  UNION ALL SELECT 'zip_regions.zip', zip FROM zip_regions
+  UNION ALL SELECT 'promotions.promo_id', promo_id FROM promotions
+), per AS (
+  SELECT key_name, k, COUNT(*) AS n FROM k WHERE k IS NOT NULL GROUP BY key_name, k
+)
+SELECT a.key_name, a.rows, a.null_keys, b.distinct_keys, b.repeated_keys
+FROM (SELECT key_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE k IS NULL) AS null_keys FROM k GROUP BY key_name) a
+JOIN (SELECT key_name, COUNT(*) AS distinct_keys, COUNT(*) FILTER (WHERE n > 1) AS repeated_keys
+      FROM per GROUP BY key_name) b USING (key_name)
+"""
+
+# Lines with their price tier, shared by the tier and customer reference queries.
+TIERED_LINES_CTE = """
+th AS (
+  SELECT quantile_cont(price, 0.4) AS p40, quantile_cont(price, 0.7) AS p70 FROM products WHERE price IS NOT NULL
+), lines AS (
+  SELECT l.order_id, l.product_id, o.customer_id, o.order_date, p.category, l.quantity,
+         COALESCE(p.price, l.unit_price) AS tier_price,
+         l.quantity * l.unit_price - COALESCE(l.discount_amount, 0) AS net_revenue,
+         l.quantity * p.cogs AS cogs_value,
+         l.quantity * l.unit_price - COALESCE(l.discount_amount, 0) - l.quantity * p.cogs AS gross_margin
+  FROM order_lines l
+  LEFT JOIN products p ON l.product_id = p.product_id
+  LEFT JOIN shop_orders o ON l.order_id = o.order_id
+), tiered AS (
+  SELECT lines.*, CASE WHEN tier_price IS NULL OR tier_price < th.p40 THEN 'Low'
+                       WHEN tier_price < th.p70 THEN 'Medium' ELSE 'High' END AS price_tier
+  FROM lines, th
+)"""

@@ -179,3 +179,137 @@ def report_format(annual: DataFrame) -> DataFrame:
         F.format_number(F.col("order_count"), 0).alias("order_count"),
         pct.alias("margin_rate"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what the queries return.
+
+_FACT_CTE = """
+fact AS (
+  SELECT l.order_id, o.order_date, CAST(date_trunc('month', o.order_date) AS DATE) AS order_month, l.quantity,
+         l.quantity * COALESCE(p.price, l.unit_price) AS gross_revenue,
+         l.quantity * l.unit_price - COALESCE(l.discount_amount, 0) AS net_revenue,
+         l.quantity * p.cogs AS cogs_value,
+         CASE WHEN l.quantity * COALESCE(p.price, l.unit_price) > 0
+              THEN COALESCE(l.discount_amount, 0) / (l.quantity * COALESCE(p.price, l.unit_price))
+              ELSE 0 END AS discount_rate
+  FROM order_lines l
+  LEFT JOIN products p ON l.product_id = p.product_id
+  LEFT JOIN shop_orders o ON l.order_id = o.order_id
+)"""
+
+MONTHLY_PNL_SQL = "WITH" + _FACT_CTE + """
+SELECT order_month,
+       COALESCE(SUM(gross_revenue), 0) AS gross_revenue, COALESCE(SUM(net_revenue), 0) AS net_revenue,
+       COALESCE(SUM(cogs_value), 0) AS cogs, COALESCE(SUM(net_revenue - cogs_value), 0) AS gross_margin,
+       CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS quantity, COUNT(DISTINCT order_id) AS order_count,
+       AVG(discount_rate) AS avg_discount_rate
+FROM fact WHERE order_month IS NOT NULL GROUP BY order_month
+"""
+
+_CASH_IN_CTE = """
+per_order AS (
+  SELECT p.order_id, COALESCE(SUM(p.payment_value), 0) AS total,
+         MAX(CASE WHEN p.installments IS NULL OR p.installments < 1 THEN 1 ELSE p.installments END) AS n
+  FROM payments p GROUP BY p.order_id
+), cash_in AS (
+  SELECT po.order_id, k AS installment_no,
+         CAST(date_trunc('month', o.order_date) + to_months(CAST(k - 1 AS INTEGER)) AS DATE) AS cash_month,
+         po.total / po.n AS cash_in
+  FROM per_order po JOIN shop_orders o ON po.order_id = o.order_id AND o.order_date IS NOT NULL,
+       range(1, po.n + 1) r(k)
+)"""
+
+CASH_IN_SCHEDULE_SQL = "WITH" + _CASH_IN_CTE + """
+SELECT order_id, CAST(installment_no AS BIGINT) AS installment_no, cash_month, cash_in FROM cash_in
+"""
+
+_CASH_OUT_CTE = """
+inv AS (
+  SELECT i.snapshot_date, CAST(date_trunc('month', i.snapshot_date) AS DATE) AS snapshot_month, i.product_id,
+         COALESCE(i.units_received, 0) AS units_received, p.cogs,
+         COALESCE(i.units_received, 0) * p.cogs AS cash_out,
+         i.overstock_flag, i.days_of_supply, i.sell_through_rate
+  FROM inventory i LEFT JOIN products p ON i.product_id = p.product_id
+)"""
+
+INVENTORY_CASH_OUT_SQL = "WITH" + _CASH_OUT_CTE + "\nSELECT * FROM inv\n"
+
+MONTHLY_CASH_OUT_SQL = "WITH" + _CASH_OUT_CTE + """
+SELECT snapshot_month, COALESCE(SUM(cash_out), 0) AS cash_out_inventory,
+       CAST(SUM(units_received) AS BIGINT) AS units_received
+FROM inv GROUP BY snapshot_month
+"""
+
+_SUMMARY_CTE = "WITH" + _FACT_CTE + "," + _CASH_IN_CTE + "," + _CASH_OUT_CTE + """,
+pnl AS (
+  SELECT order_month AS m, COALESCE(SUM(gross_revenue), 0) AS gross_revenue,
+         COALESCE(SUM(net_revenue), 0) AS net_revenue, COALESCE(SUM(cogs_value), 0) AS cogs,
+         COALESCE(SUM(net_revenue - cogs_value), 0) AS gross_margin, SUM(quantity) AS quantity,
+         COUNT(DISTINCT order_id) AS order_count, AVG(discount_rate) AS avg_discount_rate
+  FROM fact WHERE order_month IS NOT NULL GROUP BY order_month
+), cin AS (SELECT cash_month AS m, SUM(cash_in) AS cash_in FROM cash_in GROUP BY cash_month),
+cout AS (SELECT snapshot_month AS m, COALESCE(SUM(cash_out), 0) AS cash_out_inventory,
+                SUM(units_received) AS units_received FROM inv GROUP BY snapshot_month),
+months AS (SELECT m FROM pnl UNION SELECT m FROM cin UNION SELECT m FROM cout),
+summary AS (
+  SELECT months.m AS month_start, CAST(year(months.m) AS INTEGER) AS year, CAST(month(months.m) AS INTEGER) AS month,
+         strftime(months.m, '%Y-%m') AS month_label,
+         COALESCE(gross_revenue, 0) AS gross_revenue, COALESCE(net_revenue, 0) AS net_revenue,
+         COALESCE(cogs, 0) AS cogs, COALESCE(gross_margin, 0) AS gross_margin,
+         CAST(COALESCE(quantity, 0) AS BIGINT) AS quantity, CAST(COALESCE(order_count, 0) AS BIGINT) AS order_count,
+         COALESCE(avg_discount_rate, 0) AS avg_discount_rate, COALESCE(cash_in, 0) AS cash_in,
+         COALESCE(cash_out_inventory, 0) AS cash_out_inventory,
+         CAST(COALESCE(units_received, 0) AS BIGINT) AS units_received,
+         COALESCE(cash_in, 0) - COALESCE(cash_out_inventory, 0) AS net_cash_flow
+  FROM months LEFT JOIN pnl USING (m) LEFT JOIN cin USING (m) LEFT JOIN cout USING (m)
+)"""
+
+FINANCIAL_SUMMARY_SQL = _SUMMARY_CTE + "\nSELECT * FROM summary\n"
+
+ANNUAL_SUMMARY_SQL = _SUMMARY_CTE + """
+SELECT year, SUM(gross_revenue) AS gross_revenue, SUM(net_revenue) AS net_revenue, SUM(cogs) AS cogs,
+       SUM(gross_margin) AS gross_margin, SUM(cash_in) AS cash_in, SUM(cash_out_inventory) AS cash_out_inventory,
+       SUM(net_cash_flow) AS net_cash_flow, CAST(SUM(order_count) AS BIGINT) AS order_count,
+       CASE WHEN SUM(net_revenue) = 0 THEN 0 ELSE SUM(gross_margin) / SUM(net_revenue) END AS margin_rate
+FROM summary GROUP BY year HAVING SUM(net_revenue) <> 0 OR SUM(cash_in) <> 0
+"""
+
+ACTIVE_PNL_PERIODS_SQL = _SUMMARY_CTE + """
+SELECT year, month_label, gross_revenue AS Gross_Revenue, net_revenue AS Net_Revenue, cogs AS COGS,
+       gross_margin AS Gross_Margin
+FROM summary WHERE net_revenue <> 0 OR cogs <> 0
+"""
+
+CASH_FLOW_PERIODS_SQL = _SUMMARY_CTE + """
+SELECT year, month_label, cash_in AS Cash_In_Actual, cash_out_inventory AS Cash_Out_Inventory,
+       net_cash_flow AS Net_Cash_Flow
+FROM summary
+"""
+
+FINANCIAL_LONG_EXTRACT_SQL = _SUMMARY_CTE + """
+SELECT month_start, year, month_label,
+       CASE WHEN metric IN ('gross_revenue', 'net_revenue', 'cogs', 'gross_margin') THEN 'P&L Proxy'
+            ELSE 'Cash Flow Proxy' END AS statement, metric, amount
+FROM (UNPIVOT (SELECT month_start, year, month_label, gross_revenue, net_revenue, cogs, gross_margin, cash_in,
+                      cash_out_inventory, net_cash_flow FROM summary)
+      ON gross_revenue, net_revenue, cogs, gross_margin, cash_in, cash_out_inventory, net_cash_flow
+      INTO NAME metric VALUE amount)
+"""
+
+OVERSTOCK_EXPOSURE_SQL = "WITH" + _CASH_OUT_CTE + """,
+s AS (
+  SELECT COALESCE(SUM(cash_out) FILTER (WHERE overstock_flag = 1), 0) AS overstock_cash_out,
+         COALESCE(SUM(cash_out), 0) AS all_cash,
+         AVG(days_of_supply) FILTER (WHERE overstock_flag = 1) AS overstock_days_of_supply,
+         AVG(days_of_supply) FILTER (WHERE overstock_flag IS DISTINCT FROM 1) AS normal_days_of_supply,
+         AVG(sell_through_rate) FILTER (WHERE overstock_flag = 1) AS overstock_sell_through,
+         AVG(sell_through_rate) FILTER (WHERE overstock_flag IS DISTINCT FROM 1) AS normal_sell_through
+  FROM inv
+)
+SELECT 'overstock_cash_out' AS metric, overstock_cash_out AS value FROM s
+UNION ALL SELECT 'overstock_cash_share', CASE WHEN all_cash = 0 THEN NULL ELSE overstock_cash_out / all_cash END FROM s
+UNION ALL SELECT 'overstock_days_of_supply', overstock_days_of_supply FROM s
+UNION ALL SELECT 'normal_days_of_supply', normal_days_of_supply FROM s
+UNION ALL SELECT 'overstock_sell_through', overstock_sell_through FROM s
+UNION ALL SELECT 'normal_sell_through', normal_sell_through FROM s
+"""

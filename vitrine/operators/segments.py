@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import div_or_null, div_or_zero, sum_or_zero
-from vitrine.operators.facts import unique_side
+from vitrine.operators.facts import TIERED_LINES_CTE, unique_side
 from vitrine.operators.ranking import global_rank
 
 TIER_ORDER = {"Low": 0, "Medium": 1, "High": 2}
@@ -211,3 +211,109 @@ def metric_matrix(long: DataFrame, index: str, columns: str, value: str, values:
     values = values if values is not None else distinct_values(long, columns)
     wide = long.groupBy(index).pivot(columns, values).agg(F.sum(value))
     return wide.select(index, *[F.coalesce(F.col(f"`{v}`"), F.lit(0.0)).cast("double").alias(str(v)) for v in values])
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what the queries return.
+
+PRICE_HISTOGRAM_SQL = """
+WITH r AS (
+  SELECT CASE WHEN MIN(price) = MAX(price) THEN MIN(price) - 0.5 ELSE MIN(price) END AS lo,
+         CASE WHEN MIN(price) = MAX(price) THEN MAX(price) + 0.5 ELSE MAX(price) END AS hi
+  FROM products WHERE price IS NOT NULL
+), b AS (
+  SELECT LEAST(CAST(floor((p.price - r.lo) / ((r.hi - r.lo) / 30)) AS INTEGER), 29) AS bin
+  FROM products p, r WHERE p.price IS NOT NULL
+)
+SELECT r.lo + g.i * ((r.hi - r.lo) / 30) AS bin_start,
+       CASE WHEN g.i = 29 THEN r.hi ELSE r.lo + (g.i + 1) * ((r.hi - r.lo) / 30) END AS bin_end,
+       (SELECT COUNT(*) FROM b WHERE b.bin = g.i) AS product_count
+FROM range(30) g(i), r
+"""
+
+SHARE_AND_CHANGE_SQL = "WITH" + TIERED_LINES_CTE + """,
+v AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, category, COALESCE(SUM(net_revenue), 0) AS value
+  FROM tiered WHERE order_date IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2
+), t AS (
+  SELECT year, SUM(value) AS total FROM v GROUP BY year
+), t2 AS (
+  SELECT year, total, LAG(total) OVER (ORDER BY year) AS prev_total FROM t
+)
+SELECT v.year, v.category, v.value, t2.total,
+       CASE WHEN t2.total = 0 THEN 0 ELSE v.value / t2.total END AS share,
+       LAG(v.value) OVER (PARTITION BY v.category ORDER BY v.year) AS prev,
+       v.value - LAG(v.value) OVER (PARTITION BY v.category ORDER BY v.year) AS change,
+       (v.value - LAG(v.value) OVER (PARTITION BY v.category ORDER BY v.year))
+         / NULLIF(LAG(v.value) OVER (PARTITION BY v.category ORDER BY v.year), 0) AS pct_change,
+       (v.value - LAG(v.value) OVER (PARTITION BY v.category ORDER BY v.year)) / NULLIF(t2.total, 0) AS contribution,
+       (t2.total - t2.prev_total) / NULLIF(t2.prev_total, 0) AS total_pct_change
+FROM v JOIN t2 USING (year)
+"""
+
+PRICE_BUCKET_SUMMARY_SQL = "WITH" + TIERED_LINES_CTE + """,
+p AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, price_tier AS price_bucket,
+         COALESCE(SUM(gross_margin), 0) AS profit
+  FROM tiered WHERE order_date IS NOT NULL GROUP BY 1, 2
+), k AS (
+  SELECT p.*, SUM(profit) OVER (PARTITION BY year) AS total_profit FROM p
+), f AS (SELECT * FROM k WHERE total_profit > 0)
+SELECT year, price_bucket, profit, total_profit,
+       LAG(profit) OVER w AS prev_profit, profit - LAG(profit) OVER w AS profit_change,
+       CASE WHEN total_profit = 0 THEN 0 ELSE profit / total_profit END AS profit_share,
+       (profit - LAG(profit) OVER w) / NULLIF(LAG(profit) OVER w, 0) AS pct_change_vs_last_year,
+       (profit - LAG(profit) OVER w) / NULLIF(total_profit, 0) AS pct_contribute_to_year_change
+FROM f WINDOW w AS (PARTITION BY price_bucket ORDER BY year)
+"""
+
+_ALLOCATION_CTE = TIERED_LINES_CTE + """,
+alloc AS (
+  SELECT t.order_id, t.customer_id, t.order_date, t.price_tier, c.age_group, w.gender, w.weight,
+         t.net_revenue * w.weight AS weighted_revenue, t.cogs_value * w.weight AS weighted_cost,
+         t.gross_margin * w.weight AS weighted_profit
+  FROM tiered t JOIN customers c ON t.customer_id = c.customer_id
+  JOIN (VALUES ('male', 'Male', 1.0), ('female', 'Female', 1.0), ('non-binary', 'Male', 0.5),
+               ('non-binary', 'Female', 0.5)) w(gkey, gender, weight)
+    ON lower(regexp_replace(c.gender, '^\\s+|\\s+$', '', 'g')) = w.gkey
+)"""
+
+WEIGHTED_GENDER_ALLOCATION_SQL = "WITH" + _ALLOCATION_CTE + "\nSELECT * FROM alloc\n"
+
+_SEGMENT_CTE = "WITH" + _ALLOCATION_CTE + """,
+fine AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, gender, price_tier, age_group,
+         COALESCE(SUM(weighted_revenue), 0) AS revenue, COALESCE(SUM(weighted_cost), 0) AS cost,
+         COALESCE(SUM(weighted_profit), 0) AS profit
+  FROM alloc WHERE order_date IS NOT NULL GROUP BY 1, 2, 3, 4
+), rows AS (
+  SELECT year, gender, price_tier, age_group, 'detail' AS row_type, revenue, cost, profit
+  FROM fine WHERE age_group IS NOT NULL
+  UNION ALL
+  SELECT year, gender, price_tier, 'All Ages', 'bucket', SUM(revenue), SUM(cost), SUM(profit)
+  FROM fine GROUP BY 1, 2, 3
+), seg AS (
+  SELECT r.*, SUM(CASE WHEN row_type = 'bucket' THEN profit END) OVER (PARTITION BY year, gender) AS total_profit
+  FROM rows r
+), summary AS (
+  SELECT year, gender, price_tier, age_group, row_type, revenue, cost, profit, total_profit,
+         CASE WHEN total_profit = 0 THEN 0 ELSE profit / total_profit END AS profit_share,
+         LAG(profit) OVER w AS prev_profit, profit - LAG(profit) OVER w AS profit_change,
+         (profit - LAG(profit) OVER w) / NULLIF(LAG(profit) OVER w, 0) AS pct_change,
+         (profit - LAG(profit) OVER w) / NULLIF(total_profit, 0) AS pct_contribute
+  FROM seg WINDOW w AS (PARTITION BY gender, price_tier, age_group ORDER BY year)
+)"""
+
+PROFIT_SEGMENT_SUMMARY_SQL = _SEGMENT_CTE + "\nSELECT * FROM summary\n"
+
+BUSINESS_ORDER_SQL = _SEGMENT_CTE + """,
+o AS (
+  SELECT year, gender, price_tier, age_group, profit,
+         CASE price_tier WHEN 'Low' THEN 0 WHEN 'Medium' THEN 1 WHEN 'High' THEN 2 ELSE 99 END AS tier_order,
+         CASE age_group WHEN 'All Ages' THEN -1 WHEN '18-24' THEN 0 WHEN '25-34' THEN 1 WHEN '35-44' THEN 2
+                        WHEN '45-54' THEN 3 WHEN '55+' THEN 4 ELSE 99 END AS age_order
+  FROM summary
+)
+SELECT year, gender, price_tier, age_group, tier_order, age_order,
+       ROW_NUMBER() OVER (ORDER BY year, gender, tier_order, age_order, age_group) AS sort_rank, profit
+FROM o
+"""
