@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import div_or_null
+from vitrine.operators.signals import CATEGORY_SERIES_CTE, SALES_SERIES_CTE
 
 TARGET_LABELS = [("Revenue", "revenue"), ("COGS", "cogs")]
 DEFAULT_YEARS = (2013, 2022)
@@ -148,3 +149,91 @@ def notable_dates(forecast: DataFrame, value: str = "revenue") -> DataFrame:
         F.struct(F.lit("lowest_revenue").alias("reason"), F.col("low.date").alias("date")),
         F.struct(F.lit("largest_rise").alias("reason"), F.col("rise.date").alias("date")))).alias("r"))
     return out.select(*keys, "r.reason", "r.date").where(F.col("date").isNotNull())
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what the queries return,
+# with the default years 2013-2022, base year 2022 and requested dates 2023-01-01 to 2024-07-01.
+
+_BASELINE_BODY = """
+long AS (
+  SELECT series_id, 'Revenue' AS target, date, revenue AS value FROM src
+  UNION ALL SELECT series_id, 'COGS', date, cogs FROM src
+), totals AS (
+  SELECT series_id, target, CAST(year(date) AS INTEGER) AS year, SUM(value) AS total
+  FROM long WHERE year(date) BETWEEN 2013 AND 2022 GROUP BY 1, 2, 3
+), yoy AS (
+  SELECT *, total / NULLIF(LAG(total) OVER w, 0) - 1 AS yoy, LAG(total) OVER w = 0 AS zero_prev
+  FROM totals WINDOW w AS (PARTITION BY series_id, target ORDER BY year)
+), growth AS (
+  SELECT series_id, target,
+         CASE WHEN BOOL_OR(COALESCE(zero_prev, FALSE)) OR COUNT(yoy) = 0 THEN NULL
+              ELSE exp(SUM(ln(1 + yoy)) / COUNT(yoy)) END AS growth_factor,
+         MAX(total) FILTER (WHERE year = 2022) AS base_total
+  FROM yoy GROUP BY 1, 2
+), ratios AS (
+  SELECT series_id, target, date,
+         value / NULLIF(AVG(value) OVER (PARTITION BY series_id, target, year(date)), 0) AS ratio
+  FROM long
+), idx AS (
+  SELECT series_id, target, CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day,
+         AVG(ratio) AS seasonal_index
+  FROM ratios GROUP BY 1, 2, 3, 4
+)"""
+
+_BASELINE_CTE = "WITH" + SALES_SERIES_CTE + ",\nsrc AS (SELECT * FROM series)," + _BASELINE_BODY
+_CATEGORY_BASELINE_CTE = "WITH" + CATEGORY_SERIES_CTE + ",\nsrc AS (SELECT * FROM cat_series)," + _BASELINE_BODY
+
+_FORECAST_TAIL = """,
+req AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2023-01-01', DATE '2024-07-02', INTERVAL 1 DAY) r(d)),
+fc AS (
+  SELECT g.series_id, g.target, req.date,
+         g.base_total / 365.0 * pow(g.growth_factor, year(req.date) - 2022) * COALESCE(i.seasonal_index, 1) AS forecast
+  FROM growth g CROSS JOIN req
+  LEFT JOIN idx i ON i.series_id = g.series_id AND i.target = g.target AND i.month = month(req.date)
+                 AND i.day = day(req.date)
+)
+SELECT series_id, date, round(MAX(forecast) FILTER (WHERE target = 'Revenue'), 2) AS revenue,
+       round(MAX(forecast) FILTER (WHERE target = 'COGS'), 2) AS cogs
+FROM fc GROUP BY series_id, date
+"""
+
+ANNUAL_GROWTH_SQL = _BASELINE_CTE + """
+SELECT y.target, y.year, y.total, y.yoy, g.growth_factor
+FROM yoy y JOIN growth g USING (series_id, target)
+"""
+
+SEASONAL_INDEX_SQL = _BASELINE_CTE + "\nSELECT target, month, day, seasonal_index FROM idx\n"
+
+SEASONAL_TREND_FORECAST_SQL = ("SELECT date, revenue, cogs FROM (" + _BASELINE_CTE + _FORECAST_TAIL + ")")
+
+CATEGORY_SEASONAL_FORECAST_SQL = _CATEGORY_BASELINE_CTE + _FORECAST_TAIL
+
+_IN_SAMPLE_CTE = _BASELINE_CTE + """,
+pred AS (
+  SELECT l.target, l.date, l.value,
+         g.base_total / 365.0 * pow(g.growth_factor, year(l.date) - 2022) * COALESCE(i.seasonal_index, 1) AS forecast
+  FROM long l JOIN growth g USING (series_id, target)
+  LEFT JOIN idx i ON i.series_id = l.series_id AND i.target = l.target AND i.month = month(l.date)
+                 AND i.day = day(l.date)
+)"""
+
+BASELINE_BACKTEST_SQL = _IN_SAMPLE_CTE + """
+SELECT target, 100 * AVG(abs(value - forecast) / value) FILTER (WHERE value <> 0) AS mape,
+       COUNT(*) FILTER (WHERE value <> 0 AND forecast IS NOT NULL) AS days
+FROM pred WHERE year(date) BETWEEN 2021 AND 2022 GROUP BY target
+"""
+
+FORECAST_METRICS_SQL = _IN_SAMPLE_CTE + """
+SELECT target, AVG(abs(value - forecast)) AS mae, sqrt(AVG((value - forecast) ^ 2)) AS rmse,
+       1 - SUM((value - forecast) ^ 2) / NULLIF(VAR_POP(value) * COUNT(*), 0) AS r2, COUNT(*) AS days
+FROM pred WHERE year(date) = 2022 AND value IS NOT NULL AND forecast IS NOT NULL GROUP BY target
+"""
+
+NOTABLE_DATES_SQL = """
+WITH f AS (""" + SEASONAL_TREND_FORECAST_SQL + """),
+r AS (SELECT date, revenue, revenue - LAG(revenue) OVER (ORDER BY date) AS rise FROM f)
+SELECT 'first_day' AS reason, MIN(date) AS date FROM r
+UNION ALL SELECT 'peak_revenue', (SELECT date FROM r WHERE revenue IS NOT NULL ORDER BY revenue DESC, date LIMIT 1)
+UNION ALL SELECT 'lowest_revenue', (SELECT date FROM r WHERE revenue IS NOT NULL ORDER BY revenue, date LIMIT 1)
+UNION ALL SELECT 'largest_rise', (SELECT date FROM r WHERE rise IS NOT NULL ORDER BY rise DESC, date LIMIT 1)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import finite_or_zero, safe_share
-from vitrine.operators.signals import as_map
+from vitrine.operators.signals import DATE_SPINE_SQL, SALES_SERIES_CTE, as_map
 
 CALENDAR_COLUMNS = ["month", "day", "dow", "doy", "weekofyear", "quarter", "is_weekend", "is_month_start",
                     "is_month_end"]
@@ -159,3 +159,90 @@ def training_rows(wide: DataFrame, names: list[str], train_end: dt.date | None =
 
 def training_matrix(wide: DataFrame, names: list[str], train_end: dt.date | None = None) -> DataFrame:
     return model_frame(training_rows(wide, names, train_end), names)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what the queries return.
+# The series and calendar are those of the daily sales series reference query.
+
+
+CALENDAR_FEATURES_SQL = "WITH spine AS (" + DATE_SPINE_SQL + """)
+SELECT date, CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day,
+       CAST(isodow(date) - 1 AS INTEGER) AS dow, CAST(dayofyear(date) AS INTEGER) AS doy,
+       CAST(weekofyear(date) AS INTEGER) AS weekofyear, CAST(quarter(date) AS INTEGER) AS quarter,
+       CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN day(date) = 1 THEN 1 ELSE 0 END AS is_month_start,
+       CASE WHEN date = last_day(date) THEN 1 ELSE 0 END AS is_month_end
+FROM spine
+"""
+
+FOURIER_FEATURES_SQL = "WITH spine AS (" + DATE_SPINE_SQL + """)
+SELECT date, sin(2 * pi() * dayofyear(date) / 7) AS week_sin, cos(2 * pi() * dayofyear(date) / 7) AS week_cos,
+       sin(2 * pi() * dayofyear(date) / 30.5) AS month_sin, cos(2 * pi() * dayofyear(date) / 30.5) AS month_cos,
+       sin(2 * pi() * dayofyear(date) / 365.25) AS year_sin, cos(2 * pi() * dayofyear(date) / 365.25) AS year_cos
+FROM spine
+"""
+
+LAG_FEATURES_SQL = "WITH" + SALES_SERIES_CTE + """
+SELECT date,
+       LAG(revenue, 1) OVER w AS revenue_lag_1,
+       LAG(revenue, 7) OVER w AS revenue_lag_7,
+       LAG(revenue, 14) OVER w AS revenue_lag_14,
+       LAG(revenue, 28) OVER w AS revenue_lag_28,
+       LAG(revenue, 56) OVER w AS revenue_lag_56,
+       LAG(revenue, 91) OVER w AS revenue_lag_91,
+       LAG(revenue, 182) OVER w AS revenue_lag_182,
+       LAG(revenue, 364) OVER w AS revenue_lag_364,
+       LAG(cogs, 1) OVER w AS cogs_lag_1,
+       LAG(cogs, 7) OVER w AS cogs_lag_7,
+       LAG(cogs, 14) OVER w AS cogs_lag_14,
+       LAG(cogs, 28) OVER w AS cogs_lag_28,
+       LAG(cogs, 56) OVER w AS cogs_lag_56,
+       LAG(cogs, 91) OVER w AS cogs_lag_91,
+       LAG(cogs, 182) OVER w AS cogs_lag_182,
+       LAG(cogs, 364) OVER w AS cogs_lag_364
+FROM series WINDOW w AS (ORDER BY date)
+"""
+
+ROLLING_FEATURES_SQL = "WITH" + SALES_SERIES_CTE + """
+SELECT date,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7 THEN AVG(revenue) OVER (ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS revenue_roll_mean_7,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7 THEN STDDEV_SAMP(revenue) OVER (ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS revenue_roll_std_7,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) = 14 THEN AVG(revenue) OVER (ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) END AS revenue_roll_mean_14,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) = 14 THEN STDDEV_SAMP(revenue) OVER (ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) END AS revenue_roll_std_14,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) = 28 THEN AVG(revenue) OVER (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END AS revenue_roll_mean_28,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) = 28 THEN STDDEV_SAMP(revenue) OVER (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END AS revenue_roll_std_28,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 56 PRECEDING AND 1 PRECEDING) = 56 THEN AVG(revenue) OVER (ORDER BY date ROWS BETWEEN 56 PRECEDING AND 1 PRECEDING) END AS revenue_roll_mean_56,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 56 PRECEDING AND 1 PRECEDING) = 56 THEN STDDEV_SAMP(revenue) OVER (ORDER BY date ROWS BETWEEN 56 PRECEDING AND 1 PRECEDING) END AS revenue_roll_std_56,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 91 PRECEDING AND 1 PRECEDING) = 91 THEN AVG(revenue) OVER (ORDER BY date ROWS BETWEEN 91 PRECEDING AND 1 PRECEDING) END AS revenue_roll_mean_91,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 91 PRECEDING AND 1 PRECEDING) = 91 THEN STDDEV_SAMP(revenue) OVER (ORDER BY date ROWS BETWEEN 91 PRECEDING AND 1 PRECEDING) END AS revenue_roll_std_91,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 182 PRECEDING AND 1 PRECEDING) = 182 THEN AVG(revenue) OVER (ORDER BY date ROWS BETWEEN 182 PRECEDING AND 1 PRECEDING) END AS revenue_roll_mean_182,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 182 PRECEDING AND 1 PRECEDING) = 182 THEN STDDEV_SAMP(revenue) OVER (ORDER BY date ROWS BETWEEN 182 PRECEDING AND 1 PRECEDING) END AS revenue_roll_std_182,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 364 PRECEDING AND 1 PRECEDING) = 364 THEN AVG(revenue) OVER (ORDER BY date ROWS BETWEEN 364 PRECEDING AND 1 PRECEDING) END AS revenue_roll_mean_364,
+       CASE WHEN COUNT(revenue) OVER (ORDER BY date ROWS BETWEEN 364 PRECEDING AND 1 PRECEDING) = 364 THEN STDDEV_SAMP(revenue) OVER (ORDER BY date ROWS BETWEEN 364 PRECEDING AND 1 PRECEDING) END AS revenue_roll_std_364,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7 THEN AVG(cogs) OVER (ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS cogs_roll_mean_7,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7 THEN STDDEV_SAMP(cogs) OVER (ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS cogs_roll_std_7,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) = 14 THEN AVG(cogs) OVER (ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) END AS cogs_roll_mean_14,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) = 14 THEN STDDEV_SAMP(cogs) OVER (ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) END AS cogs_roll_std_14,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) = 28 THEN AVG(cogs) OVER (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END AS cogs_roll_mean_28,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) = 28 THEN STDDEV_SAMP(cogs) OVER (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END AS cogs_roll_std_28,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 56 PRECEDING AND 1 PRECEDING) = 56 THEN AVG(cogs) OVER (ORDER BY date ROWS BETWEEN 56 PRECEDING AND 1 PRECEDING) END AS cogs_roll_mean_56,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 56 PRECEDING AND 1 PRECEDING) = 56 THEN STDDEV_SAMP(cogs) OVER (ORDER BY date ROWS BETWEEN 56 PRECEDING AND 1 PRECEDING) END AS cogs_roll_std_56,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 91 PRECEDING AND 1 PRECEDING) = 91 THEN AVG(cogs) OVER (ORDER BY date ROWS BETWEEN 91 PRECEDING AND 1 PRECEDING) END AS cogs_roll_mean_91,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 91 PRECEDING AND 1 PRECEDING) = 91 THEN STDDEV_SAMP(cogs) OVER (ORDER BY date ROWS BETWEEN 91 PRECEDING AND 1 PRECEDING) END AS cogs_roll_std_91,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 182 PRECEDING AND 1 PRECEDING) = 182 THEN AVG(cogs) OVER (ORDER BY date ROWS BETWEEN 182 PRECEDING AND 1 PRECEDING) END AS cogs_roll_mean_182,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 182 PRECEDING AND 1 PRECEDING) = 182 THEN STDDEV_SAMP(cogs) OVER (ORDER BY date ROWS BETWEEN 182 PRECEDING AND 1 PRECEDING) END AS cogs_roll_std_182,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 364 PRECEDING AND 1 PRECEDING) = 364 THEN AVG(cogs) OVER (ORDER BY date ROWS BETWEEN 364 PRECEDING AND 1 PRECEDING) END AS cogs_roll_mean_364,
+       CASE WHEN COUNT(cogs) OVER (ORDER BY date ROWS BETWEEN 364 PRECEDING AND 1 PRECEDING) = 364 THEN STDDEV_SAMP(cogs) OVER (ORDER BY date ROWS BETWEEN 364 PRECEDING AND 1 PRECEDING) END AS cogs_roll_std_364
+FROM series
+"""
+
+MARGIN_LAG_FEATURES_SQL = "WITH" + SALES_SERIES_CTE + """,
+m AS (SELECT date, CASE WHEN abs(revenue) <= 1e-9 THEN 0 ELSE (revenue - cogs) / revenue END AS margin_ratio FROM series)
+SELECT date,
+       LAG(margin_ratio, 1) OVER w AS margin_ratio_lag_1,
+       LAG(margin_ratio, 7) OVER w AS margin_ratio_lag_7,
+       LAG(margin_ratio, 28) OVER w AS margin_ratio_lag_28,
+       LAG(margin_ratio, 91) OVER w AS margin_ratio_lag_91,
+       LAG(margin_ratio, 364) OVER w AS margin_ratio_lag_364
+FROM m WINDOW w AS (ORDER BY date)
+"""

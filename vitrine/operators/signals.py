@@ -339,3 +339,237 @@ def calendar_profiles(daily: DataFrame, names: list[str], cutoff: dt.date | None
         .withColumn("profile", F.lit("mwd"))
     return md.unionByName(mwd).select(*keys, "profile", F.col("month").cast("int"), F.col("slot").cast("int"),
                                       *names)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what the queries return.
+
+SALES_SERIES_CTE = """
+fact AS (
+  SELECT o.order_date, p.category,
+         l.quantity * l.unit_price - COALESCE(l.discount_amount, 0) AS net_revenue, l.quantity * p.cogs AS cogs_value
+  FROM order_lines l LEFT JOIN products p ON l.product_id = p.product_id
+  LEFT JOIN shop_orders o ON l.order_id = o.order_id
+), cal AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM (SELECT MIN(order_date) AS lo, MAX(order_date) AS hi FROM fact WHERE order_date IS NOT NULL) b,
+       range(b.lo, b.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d)
+), daily AS (
+  SELECT order_date AS date, COALESCE(SUM(net_revenue), 0) AS revenue, COALESCE(SUM(cogs_value), 0) AS cogs
+  FROM fact WHERE order_date IS NOT NULL GROUP BY 1
+), series AS (
+  SELECT 'all' AS series_id, cal.date, COALESCE(daily.revenue, 0) AS revenue, COALESCE(daily.cogs, 0) AS cogs
+  FROM cal LEFT JOIN daily USING (date)
+)"""
+
+DAILY_SALES_SERIES_SQL = "WITH" + SALES_SERIES_CTE + "\nSELECT * FROM series\n"
+
+CATEGORY_SERIES_CTE = SALES_SERIES_CTE + """,
+cd AS (
+  SELECT category, order_date AS date, COALESCE(SUM(net_revenue), 0) AS revenue, COALESCE(SUM(cogs_value), 0) AS cogs
+  FROM fact WHERE order_date IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2
+), cats AS (SELECT DISTINCT category FROM cd),
+cat_series AS (
+  SELECT cats.category AS series_id, cal.date, COALESCE(cd.revenue, 0) AS revenue, COALESCE(cd.cogs, 0) AS cogs
+  FROM cats CROSS JOIN cal LEFT JOIN cd ON cd.category = cats.category AND cd.date = cal.date
+)"""
+
+CATEGORY_SALES_SERIES_SQL = "WITH" + CATEGORY_SERIES_CTE + "\nSELECT * FROM cat_series\n"
+
+DATE_SPINE_SQL = "WITH" + SALES_SERIES_CTE + """,
+req AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2023-01-01', DATE '2024-07-02', INTERVAL 1 DAY) r(d)),
+b AS (SELECT MIN(date) AS lo, MAX(date) AS hi FROM cal),
+dates AS (SELECT date FROM cal UNION SELECT date FROM req)
+SELECT dates.date, dates.date BETWEEN b.lo AND b.hi AS is_history, dates.date IN (SELECT date FROM req) AS is_requested
+FROM dates, b
+"""
+
+DAILY_ITEM_MIX_SQL = """
+WITH f AS (
+  SELECT o.order_date AS date, l.quantity, l.unit_price, l.discount_amount, p.category
+  FROM order_lines l LEFT JOIN products p ON l.product_id = p.product_id
+  JOIN shop_orders o ON l.order_id = o.order_id WHERE o.order_date IS NOT NULL
+), a AS (
+  SELECT date, CAST(SUM(quantity) AS DOUBLE) AS units, COALESCE(SUM(discount_amount), 0) AS discount_amount,
+         COALESCE(SUM(quantity * unit_price - discount_amount)
+                  FILTER (WHERE unit_price IS NOT NULL AND discount_amount IS NOT NULL), 0) AS payment_value_proxy,
+         CAST(COALESCE(SUM(quantity) FILTER (WHERE category = 'Streetwear'), 0) AS DOUBLE) AS streetwear_units,
+         CAST(COALESCE(SUM(quantity) FILTER (WHERE category = 'Outdoor'), 0) AS DOUBLE) AS outdoor_units,
+         CAST(COALESCE(SUM(quantity) FILTER (WHERE category = 'Casual'), 0) AS DOUBLE) AS casual_units
+  FROM f GROUP BY date
+)
+SELECT *, CASE WHEN abs(units) <= 1e-9 THEN 0 ELSE streetwear_units / units END AS streetwear_unit_share,
+       CASE WHEN abs(units) <= 1e-9 THEN 0 ELSE outdoor_units / units END AS outdoor_unit_share,
+       CASE WHEN abs(units) <= 1e-9 THEN 0 ELSE casual_units / units END AS casual_unit_share
+FROM a
+"""
+
+DAILY_ORDER_MIX_SQL = """
+WITH a AS (
+  SELECT order_date AS date, CAST(COUNT(*) AS DOUBLE) AS order_count,
+         CAST(COUNT(DISTINCT customer_id) AS DOUBLE) AS customer_count,
+         CAST(COUNT(*) FILTER (WHERE order_status = 'returned') AS DOUBLE) AS returned_orders,
+         CAST(COUNT(*) FILTER (WHERE order_status = 'cancelled') AS DOUBLE) AS cancelled_orders,
+         CAST(COUNT(*) FILTER (WHERE device_type = 'mobile') AS DOUBLE) AS mobile_orders,
+         CAST(COUNT(*) FILTER (WHERE payment_method = 'credit_card') AS DOUBLE) AS credit_card_orders,
+         CAST(COUNT(*) FILTER (WHERE order_source = 'paid_search') AS DOUBLE) AS paid_search_orders,
+         CAST(COUNT(*) FILTER (WHERE order_source = 'organic_search') AS DOUBLE) AS organic_search_orders,
+         CAST(COUNT(*) FILTER (WHERE order_source = 'social_media') AS DOUBLE) AS social_orders,
+         CAST(COUNT(*) FILTER (WHERE order_source = 'email_campaign') AS DOUBLE) AS email_orders
+  FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1
+)
+SELECT *, returned_orders / order_count AS returned_share, cancelled_orders / order_count AS cancelled_share,
+       mobile_orders / order_count AS mobile_share, credit_card_orders / order_count AS credit_card_share,
+       paid_search_orders / order_count AS paid_search_share, organic_search_orders / order_count AS organic_search_share,
+       social_orders / order_count AS social_share, email_orders / order_count AS email_share
+FROM a
+"""
+
+DAILY_REGION_MIX_SQL = """
+WITH a AS (
+  SELECT o.order_date AS date,
+         CAST(COUNT(*) FILTER (WHERE z.region = 'East') AS DOUBLE) AS east_orders,
+         CAST(COUNT(*) FILTER (WHERE z.region = 'Central') AS DOUBLE) AS central_orders,
+         CAST(COUNT(*) FILTER (WHERE z.region = 'West') AS DOUBLE) AS west_orders
+  FROM shop_orders o LEFT JOIN zip_regions z ON o.zip = z.zip WHERE o.order_date IS NOT NULL GROUP BY 1
+)
+SELECT *,
+  CASE WHEN east_orders + central_orders + west_orders = 0 THEN 0
+       ELSE east_orders / (east_orders + central_orders + west_orders) END AS east_region_share,
+  CASE WHEN east_orders + central_orders + west_orders = 0 THEN 0
+       ELSE central_orders / (east_orders + central_orders + west_orders) END AS central_region_share,
+  CASE WHEN east_orders + central_orders + west_orders = 0 THEN 0
+       ELSE west_orders / (east_orders + central_orders + west_orders) END AS west_region_share
+FROM a
+"""
+
+DAILY_PAYMENTS_SQL = """
+SELECT o.order_date AS date, COALESCE(SUM(p.payment_value), 0) AS payment_value,
+       AVG(p.installments) AS mean_installments
+FROM payments p JOIN shop_orders o ON p.order_id = o.order_id WHERE o.order_date IS NOT NULL GROUP BY 1
+"""
+
+DAILY_SHIPMENTS_SQL = """
+SELECT o.order_date AS date, COALESCE(SUM(s.shipping_fee), 0) AS shipping_fee,
+       AVG(s.delivery_date - s.ship_date) AS avg_delivery_days
+FROM shipments s JOIN shop_orders o ON s.order_id = o.order_id WHERE o.order_date IS NOT NULL GROUP BY 1
+"""
+
+DAILY_RETURNS_SQL = """
+WITH a AS (
+  SELECT return_date AS date, CAST(COUNT(*) AS DOUBLE) AS return_count,
+         CAST(SUM(return_quantity) AS DOUBLE) AS return_qty, COALESCE(SUM(refund_amount), 0) AS refund_amount,
+         CAST(COUNT(*) FILTER (WHERE return_reason = 'late_delivery') AS DOUBLE) AS late_delivery_returns,
+         CAST(COUNT(*) FILTER (WHERE return_reason = 'wrong_size') AS DOUBLE) AS wrong_size_returns
+  FROM order_returns GROUP BY 1
+)
+SELECT date, return_count, return_qty, refund_amount, late_delivery_returns,
+       late_delivery_returns / return_count AS late_delivery_share, wrong_size_returns,
+       wrong_size_returns / return_count AS wrong_size_share
+FROM a
+"""
+
+DAILY_REVIEWS_SQL = """
+SELECT review_date AS date, CAST(COUNT(*) AS DOUBLE) AS review_count, AVG(rating) AS rating_mean,
+       CAST(COUNT(*) FILTER (WHERE rating <= 2) AS DOUBLE) AS low_rating_count,
+       COUNT(*) FILTER (WHERE rating <= 2) / COUNT(*) AS low_rating_share
+FROM reviews GROUP BY 1
+"""
+
+DAILY_SIGNUPS_SQL = """
+SELECT signup_date AS date, CAST(COUNT(*) AS DOUBLE) AS signup_count,
+       CAST(COUNT(*) FILTER (WHERE gender = 'Female') AS DOUBLE) AS female_signups,
+       COUNT(*) FILTER (WHERE gender = 'Female') / COUNT(*) AS female_signup_share,
+       CAST(COUNT(*) FILTER (WHERE acquisition_channel = 'social_media') AS DOUBLE) AS social_signups,
+       COUNT(*) FILTER (WHERE acquisition_channel = 'social_media') / COUNT(*) AS social_signup_share
+FROM customers WHERE signup_date IS NOT NULL GROUP BY 1
+"""
+
+DAILY_PROMOTIONS_SQL = """
+WITH d AS (
+  SELECT CAST(r.d AS DATE) AS date, p.*
+  FROM promotions p, range(p.start_date, p.end_date + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d)
+  WHERE p.start_date <= p.end_date
+)
+SELECT date, CAST(COUNT(*) AS DOUBLE) AS active_promo_count, SUM(discount_value) AS promo_discount_value,
+       CAST(COUNT(*) FILTER (WHERE promo_type = 'percentage') AS DOUBLE) AS percentage_promo_count,
+       CAST(COUNT(*) FILTER (WHERE promo_type = 'fixed') AS DOUBLE) AS fixed_promo_count,
+       CAST(COUNT(*) FILTER (WHERE stackable_flag = 1) AS DOUBLE) AS stackable_promo_count,
+       CAST(COUNT(*) FILTER (WHERE promo_channel = 'online') AS DOUBLE) AS promo_online_count,
+       CAST(COUNT(*) FILTER (WHERE promo_channel = 'all_channels') AS DOUBLE) AS promo_all_channel_count,
+       CAST(COUNT(*) FILTER (WHERE promo_channel = 'email') AS DOUBLE) AS promo_email_count,
+       CAST(COUNT(*) FILTER (WHERE promo_channel = 'social_media') AS DOUBLE) AS promo_social_count,
+       CAST(COUNT(*) FILTER (WHERE applicable_category = 'Streetwear') AS DOUBLE) AS promo_streetwear_count,
+       CAST(COUNT(*) FILTER (WHERE applicable_category = 'Outdoor') AS DOUBLE) AS promo_outdoor_count
+FROM d GROUP BY date
+"""
+
+DAILY_INVENTORY_SQL = "WITH" + SALES_SERIES_CTE + """,
+snap AS (
+  SELECT snapshot_date, CAST(SUM(stock_on_hand) AS DOUBLE) AS stock_on_hand,
+         CAST(COALESCE(SUM(units_received), 0) AS DOUBLE) AS units_received,
+         CAST(SUM(units_sold) AS DOUBLE) AS inv_units_sold, CAST(SUM(stockout_days) AS DOUBLE) AS stockout_days,
+         AVG(days_of_supply) AS days_of_supply, AVG(fill_rate) AS fill_rate, AVG(stockout_flag) AS stockout_flag,
+         AVG(overstock_flag) AS overstock_flag, AVG(reorder_flag) AS reorder_flag,
+         AVG(sell_through_rate) AS sell_through_rate
+  FROM inventory GROUP BY snapshot_date
+)
+SELECT cal.date,
+  COALESCE((SELECT stock_on_hand FROM snap WHERE snapshot_date <= cal.date AND stock_on_hand IS NOT NULL
+            ORDER BY snapshot_date DESC LIMIT 1), 0) AS stock_on_hand,
+  COALESCE((SELECT units_received FROM snap WHERE snapshot_date <= cal.date AND units_received IS NOT NULL
+            ORDER BY snapshot_date DESC LIMIT 1), 0) AS units_received,
+  COALESCE((SELECT inv_units_sold FROM snap WHERE snapshot_date <= cal.date AND inv_units_sold IS NOT NULL
+            ORDER BY snapshot_date DESC LIMIT 1), 0) AS inv_units_sold,
+  COALESCE((SELECT stockout_days FROM snap WHERE snapshot_date <= cal.date AND stockout_days IS NOT NULL
+            ORDER BY snapshot_date DESC LIMIT 1), 0) AS stockout_days,
+  COALESCE((SELECT days_of_supply FROM snap WHERE snapshot_date <= cal.date AND days_of_supply IS NOT NULL
+            ORDER BY snapshot_date DESC LIMIT 1), 0) AS days_of_supply,
+  COALESCE((SELECT fill_rate FROM snap WHERE snapshot_date <= cal.date AND fill_rate IS NOT NULL
+            ORDER BY snapshot_date DESC LIMIT 1), 0) AS fill_rate,
+  COALESCE((SELECT stockout_flag FROM snap WHERE snapshot_date <= cal.date AND stockout_flag IS NOT NULL
+            ORDER BY snapshot_date DESC LIMIT 1), 0) AS stockout_flag,
+  COALESCE((SELECT overstock_flag FROM snap WHERE snapshot_date <= cal.date AND overstock_flag IS NOT NULL
+            ORDER BY snapshot_date DESC LIMIT 1), 0) AS overstock_flag,
+  COALESCE((SELECT reorder_flag FROM snap WHERE snapshot_date <= cal.date AND reorder_flag IS NOT NULL
+            ORDER BY snapshot_date DESC LIMIT 1), 0) AS reorder_flag,
+  COALESCE((SELECT sell_through_rate FROM snap WHERE snapshot_date <= cal.date AND sell_through_rate IS NOT NULL
+            ORDER BY snapshot_date DESC LIMIT 1), 0) AS sell_through_rate
+FROM cal
+"""
+
+FORWARD_FILL_SQL = "WITH" + SALES_SERIES_CTE + """,
+snap AS (SELECT snapshot_date, SUM(stock_on_hand) AS stock FROM inventory GROUP BY snapshot_date)
+SELECT cal.date,
+       CAST(COALESCE((SELECT stock FROM snap WHERE snapshot_date <= cal.date ORDER BY snapshot_date DESC LIMIT 1), 0)
+            AS BIGINT) AS stock_on_hand
+FROM cal
+"""
+
+DAILY_WEB_TRAFFIC_SQL = """
+WITH a AS (
+  SELECT date, CAST(SUM(sessions) AS DOUBLE) AS sessions, CAST(SUM(unique_visitors) AS DOUBLE) AS unique_visitors,
+         CAST(SUM(page_views) AS DOUBLE) AS page_views, AVG(bounce_rate) AS bounce_rate,
+         AVG(avg_session_duration_sec) AS avg_session_duration,
+         CAST(COALESCE(SUM(sessions) FILTER (WHERE traffic_source = 'organic_search'), 0) AS DOUBLE) AS organic_search_sessions,
+         CAST(COALESCE(SUM(sessions) FILTER (WHERE traffic_source = 'paid_search'), 0) AS DOUBLE) AS paid_search_sessions,
+         CAST(COALESCE(SUM(sessions) FILTER (WHERE traffic_source = 'social_media'), 0) AS DOUBLE) AS social_media_sessions,
+         CAST(COALESCE(SUM(sessions) FILTER (WHERE traffic_source = 'email_campaign'), 0) AS DOUBLE) AS email_campaign_sessions,
+         CAST(COALESCE(SUM(sessions) FILTER (WHERE traffic_source = 'referral'), 0) AS DOUBLE) AS referral_sessions,
+         CAST(COALESCE(SUM(sessions) FILTER (WHERE traffic_source = 'direct'), 0) AS DOUBLE) AS direct_sessions
+  FROM web_traffic GROUP BY date
+)
+SELECT *, CASE WHEN abs(sessions) <= 1e-9 THEN 0 ELSE organic_search_sessions / sessions END AS web_organic_search_share,
+       CASE WHEN abs(sessions) <= 1e-9 THEN 0 ELSE paid_search_sessions / sessions END AS web_paid_search_share,
+       CASE WHEN abs(sessions) <= 1e-9 THEN 0 ELSE social_media_sessions / sessions END AS web_social_media_share,
+       CASE WHEN abs(sessions) <= 1e-9 THEN 0 ELSE email_campaign_sessions / sessions END AS web_email_campaign_share
+FROM a
+"""
+
+SALES_PROFILES_SQL = "WITH" + SALES_SERIES_CTE + """
+SELECT 'md' AS profile, CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS slot,
+       AVG(revenue) AS revenue_mean, AVG(cogs) AS cogs_mean
+FROM series GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'mwd', CAST(month(date) AS INTEGER), CAST(isodow(date) - 1 AS INTEGER), AVG(revenue), AVG(cogs)
+FROM series GROUP BY 1, 2, 3
+"""
