@@ -1,0 +1 @@
+"""Declared schemas, validated table reads and file input and output."""

@@ -1,0 +1,6 @@
+"""Streaming: intentionally empty.
+
+Every input of the shop jobs is a whole-table batch read (daily, monthly and snapshot
+tables), with no event-time stream, watermark or late data. The daily aggregations run as
+batch jobs in ``vitrine.operators.signals``.
+"""
