@@ -70,7 +70,7 @@ def explain_dates(contrib: DataFrame, model: DataFrame, dates: DataFrame, labels
     chosen = contrib.join(dates.select("series_id", "date").distinct(), ["series_id", "date"], "left_semi")
     b0 = model.where(F.col("position") == 0).select("series_id", "target", F.col("coef").alias("b0"))
     part = Window.partitionBy("series_id", "target", "date")
-    ranked = (chosen.join(F.broadcast(b0), ["series_id", "target"])
+    ranked = (chosen.join(b0, ["series_id", "target"])
               .withColumn("_log", F.col("b0") + F.sum("contribution").over(part))
               .withColumn("_rank", F.row_number().over(part.orderBy(F.abs("contribution").desc(),
                                                                      F.col("position").asc()))))

@@ -56,7 +56,10 @@ def price_histogram(products: DataFrame, bins: int = 30) -> DataFrame:
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
     rng = rng.withColumn("width", (F.col("hi") - F.col("lo")) / bins)
-    edge = lambda i: F.col("lo") + i * F.col("width")
+
+    def edge(i):
+        return F.col("lo") + i * F.col("width")
+
     raw = F.least(F.floor((F.col("p") - F.col("lo")) / F.col("width")), F.lit(bins - 1))
     # Align the index with the bin edges exactly as they are printed.
     idx = (F.when(F.col("p") < edge(raw), raw - 1)

@@ -73,19 +73,19 @@ def daily_sales_series(fact: DataFrame, series_col: str | None = None) -> DataFr
     """Daily net revenue and cost per series on a gap-free calendar shared by all series.
 
     Without ``series_col`` there is one series, ``'all'``. With it, each non-NULL value is
-    a series, and lines without a value belong to none.
+    a series, and lines without a value belong to none. Lines are aggregated once, by day
+    and series value; the calendar bounds and the series list come from that aggregate.
     """
-    lines = fact.where(F.col("order_date").isNotNull())
     key = F.lit("all") if series_col is None else F.col(series_col)
-    lines = lines.withColumn("series_id", key.cast("string")).where(F.col("series_id").isNotNull())
-    daily = (lines.groupBy("series_id", F.col("order_date").alias("date"))
+    daily = (fact.where(F.col("order_date").isNotNull())
+             .groupBy(key.cast("string").alias("series_id"), F.col("order_date").alias("date"))
              .agg(sum_or_zero("net_revenue").cast("double").alias("revenue"),
                   sum_or_zero("cogs_value").cast("double").alias("cogs")))
-    bounds = fact.where(F.col("order_date").isNotNull()).agg(F.min("order_date").alias("lo"),
-                                                              F.max("order_date").alias("hi"))
-    series = lines.select("series_id").distinct()
+    bounds = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    known = daily.where(F.col("series_id").isNotNull())
+    series = known.select("series_id").distinct()
     grid = series.crossJoin(F.broadcast(bounds)).select("series_id", F.explode(F.sequence("lo", "hi")).alias("date"))
-    out = grid.join(daily, ["series_id", "date"], "left")
+    out = grid.join(known, ["series_id", "date"], "left")
     return out.select("series_id", "date", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
                       F.coalesce("cogs", F.lit(0.0)).alias("cogs"))
 
@@ -145,11 +145,11 @@ def daily_order_mix(shop_orders: DataFrame) -> DataFrame:
 def daily_region_mix(shop_orders: DataFrame, zip_regions: DataFrame) -> DataFrame:
     """Orders from East, Central and West per order date, with shares of those three.
 
-    The zip table is a fixed-size lookup (one row per zip), so it is broadcast.
+    Adaptive execution broadcasts the zip lookup when its measured size allows.
     """
     zips = unique_side(zip_regions.select("zip", "region"), ["zip"], "zip_regions")
     orders = shop_orders.where(F.col("order_date").isNotNull()).select("order_date", "zip") \
-        .join(F.broadcast(zips), "zip", "left")
+        .join(zips, "zip", "left")
     per = orders.groupBy(F.col("order_date").alias("date")).agg(
         *[_count_if(F.col("region") == value).alias(f"{name}_orders") for name, value in REGIONS])
     three = reduce(lambda a, b: a + b, [F.col(f"{n}_orders") for n, _ in REGIONS])

@@ -124,7 +124,8 @@ class ShopJob:
 
     @cached_property
     def series(self) -> DataFrame:
-        return signals.daily_sales_series(self.fact)
+        """The daily sales series: one row per day, read by the spine, profiles, features and scores."""
+        return materialize(signals.daily_sales_series(self.fact))
 
     @cached_property
     def category_series(self) -> DataFrame:
@@ -132,7 +133,8 @@ class ShopJob:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return signals.sales_calendar(self.fact)
+        """The sales calendar, taken from the series rather than from the lines again."""
+        return self.series.where(F.col("series_id") == "all").select("date")
 
     @cached_property
     def signal_dfs(self) -> list[DataFrame]:
