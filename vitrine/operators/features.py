@@ -65,16 +65,34 @@ def lag_columns(df: DataFrame) -> list[Column]:
     return [F.lag(t, k).over(w).alias(f"{t}_lag_{k}") for t in TARGETS for k in LAGS]
 
 
+def running_columns(df: DataFrame) -> list[Column]:
+    """Running count and sum of each target over the rows up to and including each row.
+
+    A frame from the first row grows by one row at a time, so Spark computes it in one
+    pass; ``rolling_columns`` differences these totals instead of re-aggregating every
+    sliding window from scratch.
+    """
+    upto = _by_series(df).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return [c for t in TARGETS for c in (F.count(t).over(upto).alias(f"_run_n_{t}"),
+                                         F.sum(t).over(upto).alias(f"_run_s_{t}"))]
+
+
 def rolling_columns(df: DataFrame) -> list[Column]:
-    """Mean and sample deviation over the ``w`` rows before each row, NULL unless all ``w`` exist."""
+    """Mean and sample deviation over the ``w`` rows before each row, NULL unless all ``w`` exist.
+
+    ``df`` carries ``running_columns``. The count and sum of the rows before a row are
+    the running totals one row back minus those ``w + 1`` rows back; the deviation is a
+    sliding-frame aggregate, which is exact for windows of nearly equal values.
+    """
     w = _by_series(df)
     cols = []
     for t in TARGETS:
         for n in ROLL_WINDOWS:
-            frame = w.rowsBetween(-n, -1)
-            full = F.count(t).over(frame) == n
-            cols += [F.when(full, F.avg(t).over(frame)).alias(f"{t}_roll_mean_{n}"),
-                     F.when(full, F.stddev_samp(t).over(frame)).alias(f"{t}_roll_std_{n}")]
+            count = F.lag(f"_run_n_{t}", 1, 0).over(w) - F.lag(f"_run_n_{t}", n + 1, 0).over(w)
+            total = F.lag(f"_run_s_{t}", 1, 0.0).over(w) - F.coalesce(F.lag(f"_run_s_{t}", n + 1).over(w), F.lit(0.0))
+            full = count == n
+            cols += [F.when(full, total / n).alias(f"{t}_roll_mean_{n}"),
+                     F.when(full, F.stddev_samp(t).over(w.rowsBetween(-n, -1))).alias(f"{t}_roll_std_{n}")]
     return cols
 
 
@@ -96,8 +114,9 @@ MARGIN_FEATURES = [f"margin_ratio_lag_{k}" for k in MARGIN_LAGS]
 def history_features(series: DataFrame) -> DataFrame:
     """Lags, rolling statistics and margin lags of a gap-free series, in one projection."""
     base = series.withColumn("_margin_ratio", margin_ratio())
+    base = base.select("*", *running_columns(base))
     out = base.select("*", *lag_columns(base), *rolling_columns(base), *margin_lag_columns(base))
-    return out.drop("_margin_ratio")
+    return out.drop("_margin_ratio", *[f"_run_{k}_{t}" for t in TARGETS for k in ("n", "s")])
 
 
 def feature_names(signal_names: list[str]) -> list[str]:
@@ -118,8 +137,12 @@ def model_frame_wide(spine: DataFrame, series: DataFrame, sales_prof: DataFrame,
     Targets are NULL on requested dates outside history, and so are the lags that reach
     them. Profile slots missing from a profile give NULL.
     """
-    frame = spine.select("series_id", "date").join(series, ["series_id", "date"], "left")
-    frame = frame.select("series_id", "date", "revenue", "cogs", *calendar_columns(), *fourier_columns())
+    # The lag and rolling windows run on the narrow target rows, before the profile columns
+    # are joined, so each window buffer holds a few columns rather than the whole feature row.
+    targets = spine.select("series_id", "date").join(series.select("series_id", "date", "revenue", "cogs"),
+                                                     ["series_id", "date"], "left")
+    frame = history_features(targets)
+    frame = frame.select("*", *calendar_columns(), *fourier_columns())
     sp = sales_prof
     md_sales = sp.where(F.col("profile") == "md").select(
         "series_id", "month", F.col("slot").alias("day"),
@@ -135,7 +158,6 @@ def model_frame_wide(spine: DataFrame, series: DataFrame, sales_prof: DataFrame,
              .join(mwd_sales, ["series_id", "month", "dow"], "left")
              .join(F.broadcast(md_sig), ["month", "day"], "left")
              .join(F.broadcast(mwd_sig), ["month", "dow"], "left"))
-    frame = history_features(frame)
     names = feature_names(signal_names)
     return frame.select("series_id", "date", "revenue", "cogs", *[F.col(n).cast("double").alias(n) for n in names])
 

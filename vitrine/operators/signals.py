@@ -69,18 +69,37 @@ def sales_calendar(fact: DataFrame) -> DataFrame:
     return bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
 
 
-def daily_sales_series(fact: DataFrame, series_col: str | None = None) -> DataFrame:
+def daily_line_totals(fact: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Order lines summed by order date and ``keys``: the one pass over the lines that the
+    daily sales series and the daily item mix share.
+
+    ``date, *keys, revenue, cogs, units, discount_amount, payment_value_proxy``. Sums skip
+    NULLs and stay NULL when every value is NULL, so summing these rows again over some
+    keys gives the same result as summing the lines. The output has at most one row per
+    day and key value, whatever the number of lines.
+    """
+    keys = list(keys or [])
+    both = F.col("unit_price").isNotNull() & F.col("discount_amount").isNotNull()
+    return (fact.where(F.col("order_date").isNotNull())
+            .groupBy(F.col("order_date").alias("date"), *keys)
+            .agg(F.sum("net_revenue").alias("revenue"), F.sum("cogs_value").alias("cogs"),
+                 F.sum("quantity").alias("units"), F.sum("discount_amount").alias("discount_amount"),
+                 F.sum(F.when(both, F.col("quantity") * F.col("unit_price") - F.col("discount_amount")))
+                 .alias("payment_value_proxy")))
+
+
+def series_from_totals(totals: DataFrame, series_col: str | None = None) -> DataFrame:
     """Daily net revenue and cost per series on a gap-free calendar shared by all series.
 
-    Without ``series_col`` there is one series, ``'all'``. With it, each non-NULL value is
-    a series, and lines without a value belong to none. Lines are aggregated once, by day
-    and series value; the calendar bounds and the series list come from that aggregate.
+    ``totals`` is ``daily_line_totals`` by ``series_col`` (or by any finer keys). Without
+    ``series_col`` there is one series, ``'all'``. With it, each non-NULL value is a
+    series, and lines without a value belong to none. The calendar runs from the first
+    to the last order date of all lines.
     """
     key = F.lit("all") if series_col is None else F.col(series_col)
-    daily = (fact.where(F.col("order_date").isNotNull())
-             .groupBy(key.cast("string").alias("series_id"), F.col("order_date").alias("date"))
-             .agg(sum_or_zero("net_revenue").cast("double").alias("revenue"),
-                  sum_or_zero("cogs_value").cast("double").alias("cogs")))
+    daily = (totals.groupBy(key.cast("string").alias("series_id"), "date")
+             .agg(sum_or_zero("revenue").cast("double").alias("revenue"),
+                  sum_or_zero("cogs").cast("double").alias("cogs")))
     bounds = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     known = daily.where(F.col("series_id").isNotNull())
     series = known.select("series_id").distinct()
@@ -90,6 +109,15 @@ def daily_sales_series(fact: DataFrame, series_col: str | None = None) -> DataFr
                       F.coalesce("cogs", F.lit(0.0)).alias("cogs"))
 
 
+def daily_sales_series(fact: DataFrame, series_col: str | None = None) -> DataFrame:
+    """Daily net revenue and cost per series (see ``series_from_totals``), from the line fact.
+
+    Lines are aggregated once, by day and series value; the calendar bounds and the
+    series list come from that aggregate.
+    """
+    return series_from_totals(daily_line_totals(fact, [series_col] if series_col else []), series_col)
+
+
 def requested_dates(spark: SparkSession, start: dt.date = DEFAULT_REQUESTED[0],
                     end: dt.date = DEFAULT_REQUESTED[1]) -> DataFrame:
     """The requested forecast dates, both ends included."""
@@ -115,15 +143,17 @@ def date_spine(series: DataFrame, requested: tuple[dt.date, dt.date] = DEFAULT_R
 
 def daily_item_mix(fact: DataFrame) -> DataFrame:
     """Units, discounts, a payment proxy and units by category, per order date."""
-    lines = fact.where(F.col("order_date").isNotNull())
-    both = F.col("unit_price").isNotNull() & F.col("discount_amount").isNotNull()
-    aggs = [sum_or_zero("quantity").alias("units"),
+    return item_mix_from_totals(daily_line_totals(fact, ["category"]))
+
+
+def item_mix_from_totals(totals: DataFrame) -> DataFrame:
+    """``daily_item_mix`` from ``daily_line_totals`` by category (one small row per day and category)."""
+    aggs = [sum_or_zero("units").alias("units"),
             sum_or_zero("discount_amount").alias("discount_amount"),
-            sum_or_zero(F.when(both, F.col("quantity") * F.col("unit_price") - F.col("discount_amount")))
-            .alias("payment_value_proxy")]
-    aggs += [sum_or_zero(F.when(F.col("category") == value, F.col("quantity"))).alias(f"{name}_units")
+            sum_or_zero("payment_value_proxy").alias("payment_value_proxy")]
+    aggs += [sum_or_zero(F.when(F.col("category") == value, F.col("units"))).alias(f"{name}_units")
              for name, value in ITEM_CATEGORIES]
-    per = lines.groupBy(F.col("order_date").alias("date")).agg(*aggs)
+    per = totals.groupBy("date").agg(*aggs)
     cols = [_d(F.col(c), c) for c in ["units", "discount_amount", "payment_value_proxy"]]
     cols += [_d(F.col(f"{n}_units"), f"{n}_units") for n, _ in ITEM_CATEGORIES]
     cols += [_d(safe_share(F.col(f"{n}_units"), F.col("units")), f"{n}_unit_share") for n, _ in ITEM_CATEGORIES]
@@ -286,10 +316,11 @@ def daily_web_traffic(web_traffic: DataFrame) -> DataFrame:
 # The signal matrix and calendar profiles
 
 
-def signal_tables(tables, fact: DataFrame, calendar: DataFrame) -> list[DataFrame]:
-    """The eleven daily signal tables, in matrix order."""
+def signal_tables(tables, line_totals: DataFrame, calendar: DataFrame) -> list[DataFrame]:
+    """The eleven daily signal tables, in matrix order. ``line_totals`` is
+    ``daily_line_totals`` by category, shared with the sales series."""
     return [
-        daily_item_mix(fact),
+        item_mix_from_totals(line_totals),
         daily_order_mix(tables.shop_orders),
         daily_region_mix(tables.shop_orders, tables.zip_regions),
         daily_payments(tables.payments, tables.shop_orders),

@@ -252,7 +252,7 @@ def date_spine(spark, base_path):
 
 
 def daily_item_mix(spark, base_path):
-    return signals.daily_item_mix(_job(spark, base_path).fact)
+    return signals.item_mix_from_totals(_job(spark, base_path).line_totals)
 
 
 def daily_order_mix(spark, base_path):
@@ -338,6 +338,7 @@ def lag_features(spark, base_path):
 
 def rolling_features(spark, base_path):
     s = _job(spark, base_path).series
+    s = s.select("*", *features.running_columns(s))
     return s.select("date", *features.rolling_columns(s))
 
 

@@ -122,14 +122,21 @@ class ShopJob:
 
     # -- daily series and signals --------------------------------------------------------
 
+    @cached_property
+    def line_totals(self) -> DataFrame:
+        """Lines summed by day and category: the only pass over the lines that the sales
+        series, the category series and the item mix need. At most one row per day and
+        category, kept in the checkpoint folder."""
+        return materialize(signals.daily_line_totals(self.fact, ["category"]))
+
     @cached_property
     def series(self) -> DataFrame:
         """The daily sales series: one row per day, read by the spine, profiles, features and scores."""
-        return materialize(signals.daily_sales_series(self.fact))
+        return materialize(signals.series_from_totals(self.line_totals))
 
     @cached_property
     def category_series(self) -> DataFrame:
-        return signals.daily_sales_series(self.fact, "category")
+        return signals.series_from_totals(self.line_totals, "category")
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -138,7 +145,7 @@ class ShopJob:
 
     @cached_property
     def signal_dfs(self) -> list[DataFrame]:
-        return signals.signal_tables(self.tables, self.fact, self.calendar)
+        return signals.signal_tables(self.tables, self.line_totals, self.calendar)
 
     @cached_property
     def signal_names(self) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,10 +57,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet under the checkpoint folder and return the table read back.
 
     Used where a result is read by several later steps, or where later steps need a
-    stable, deterministic input (for example range partitioning).
+    stable, deterministic input (for example range partitioning). The plan runs once:
+    unlike an RDD checkpoint, which computes the plan a second time to write it unless
+    it is cached, the write is the only job. Later steps read a plain Parquet table, so
+    they get column pruning and the table's size for their join strategy, and a lost
+    executor recomputes nothing before this point. Each call writes a folder of its own.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
