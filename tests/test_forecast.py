@@ -126,3 +126,30 @@ def test_explanations_from_fixed_contributions(spark):
     assert summary.main_downward_drivers == "t4 (f4); t2 (f2)"
     assert summary.business_reading == ("For Revenue, the forecast is mainly lifted by t1 (f1); t3 (f3); t7 (f7). "
                                         "It is mainly reduced by t4 (f4); t2 (f2).")
+
+
+def test_category_series_forecast_like_separate_runs(spark):
+    """Many series in one job: each category's models and forecast equal those of that
+    category fitted and forecast on its own, and every category covers every requested day."""
+    job = ShopJob(spark, data_dir("sf0.001"), series_by="category")
+    names = job.feature_names
+    joint = job.refit_forecast.toPandas()
+    cats = sorted(joint["series_id"].unique())
+    assert len(cats) >= 2
+    start, end = job.requested
+    assert all((joint.series_id == c).sum() == (end - start).days + 1 for c in cats)
+    assert (joint[["revenue", "cogs"]] >= 0).all().all()
+    one = cats[-1]
+    alone = F.col("series_id") == one
+    model = ridge.ridge_fit(job.training().where(alone), names)
+    solo = forecast.recursive_forecast(job.frame().where(alone), model, names, end=end)
+    solo = solo.where(F.col("date") >= F.lit(start)).orderBy("date").toPandas()
+    mine = joint[joint.series_id == one].sort_values("date")
+    assert np.allclose(mine[["revenue", "cogs"]].to_numpy(), solo[["revenue", "cogs"]].to_numpy(),
+                       rtol=1e-9, atol=1e-9)
+    # The business-wide series is the sum of the category series plus lines without a category.
+    total = job.all_series.agg(F.sum("revenue")).first()[0]
+    by_cat = job.series.agg(F.sum("revenue")).first()[0]
+    uncategorised = job.fact.where(F.col("category").isNull() & F.col("order_date").isNotNull()) \
+        .agg(F.sum("net_revenue")).first()[0] or 0.0
+    assert total == pytest.approx(by_cat + uncategorised, rel=1e-9)

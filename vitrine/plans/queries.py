@@ -424,6 +424,21 @@ def walk_forward_validation(spark, base_path, cutoffs: list[dt.date] | None = No
     return _one_series(job.walk_forward(cutoffs))
 
 
+def category_recursive_forecast(spark, base_path):
+    """Ridge models and the recursive forecast of the requested dates for every product
+    category at once: one series per category, fitted and forecast in parallel."""
+    job = ShopJob(spark, base_path, series_by="category")
+    return job.refit_forecast.select(F.col("series_id").alias("category"), "date", "revenue", "cogs")
+
+
+def category_walk_forward_validation(spark, base_path, cutoffs: list[dt.date] | None = None):
+    """Walk-forward validation of the per-category ridge forecast: MAE, RMSE and R² per
+    category, cutoff and target."""
+    job = ShopJob(spark, base_path, series_by="category")
+    cutoffs = cutoffs or [dt.date(job.holdout_year - 1, 12, 31)]
+    return job.walk_forward(cutoffs).withColumnRenamed("series_id", "category")
+
+
 def linear_contributions(spark, base_path):
     c = _job(spark, base_path).refit_contributions
     return c.select("date", "target", "feature", "feature_value", "contribution")

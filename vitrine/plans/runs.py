@@ -118,6 +118,8 @@ def feature_forecast_run(spark: SparkSession, base_path: str, out_dir: str | Non
     fc = job.refit_forecast.select("series_id", "date", F.greatest("revenue", F.lit(0.0)).alias("revenue"),
                                    F.greatest("cogs", F.lit(0.0)).alias("cogs"))
     write_submission(signals.requested_dates(spark, *requested), fc.drop("series_id"), f"{root}/submission")
-    files.write_csv(job.explained.drop("series_id", "rank"), f"{root}/explanations")
-    files.write_csv(explain.driver_summary(job.explained).drop("series_id"), f"{root}/driver_summary")
+    # The explanation rows (a few per notable date and target) feed both files below.
+    explained = materialize(job.explained)
+    files.write_csv(explained.drop("series_id", "rank"), f"{root}/explanations")
+    files.write_csv(explain.driver_summary(explained).drop("series_id"), f"{root}/driver_summary")
     return fc.drop("series_id")

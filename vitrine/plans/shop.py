@@ -37,8 +37,13 @@ class ShopJob:
     def __init__(self, spark: SparkSession, base_path: str,
                  requested: tuple[dt.date, dt.date] = signals.DEFAULT_REQUESTED,
                  years: tuple[int, int] = baseline.DEFAULT_YEARS, base_year: int | None = None,
-                 holdout_year: int = DEFAULT_HOLDOUT_YEAR, alpha: float = ridge.DEFAULT_ALPHA):
+                 holdout_year: int = DEFAULT_HOLDOUT_YEAR, alpha: float = ridge.DEFAULT_ALPHA,
+                 series_by: str | None = None):
+        """``series_by`` names the line column whose values are the forecast series (for
+        example ``"category"``); without it the whole business is one series, ``'all'``.
+        Every series shares the calendar of all lines and the business-wide signals."""
         self.spark = spark
+        self.series_by = series_by
         self.base_path = base_path
         self.tables = ShopTables(spark, base_path)
         self.requested = requested
@@ -127,13 +132,21 @@ class ShopJob:
         """Lines summed by day and category: the only pass over the lines that the sales
         series, the category series and the item mix need. At most one row per day and
         category, kept in the checkpoint folder."""
-        return materialize(signals.daily_line_totals(self.fact, ["category"]))
+        keys = ["category"] + ([self.series_by] if self.series_by not in (None, "category") else [])
+        return materialize(signals.daily_line_totals(self.fact, keys))
 
     @cached_property
-    def series(self) -> DataFrame:
-        """The daily sales series: one row per day, read by the spine, profiles, features and scores."""
+    def all_series(self) -> DataFrame:
+        """The business-wide daily sales series, which also fixes the shared calendar."""
         return materialize(signals.series_from_totals(self.line_totals))
 
+    @cached_property
+    def series(self) -> DataFrame:
+        """The daily sales series the models forecast: read by the spine, profiles, features and scores."""
+        if self.series_by is None:
+            return self.all_series
+        return materialize(signals.series_from_totals(self.line_totals, self.series_by))
+
     @cached_property
     def category_series(self) -> DataFrame:
         return signals.series_from_totals(self.line_totals, "category")
@@ -141,7 +154,7 @@ class ShopJob:
     @cached_property
     def calendar(self) -> DataFrame:
         """The sales calendar, taken from the series rather than from the lines again."""
-        return self.series.where(F.col("series_id") == "all").select("date")
+        return self.all_series.select("date")
 
     @cached_property
     def signal_dfs(self) -> list[DataFrame]:
