@@ -153,3 +153,27 @@ def test_category_series_forecast_like_separate_runs(spark):
     uncategorised = job.fact.where(F.col("category").isNull() & F.col("order_date").isNotNull()) \
         .agg(F.sum("net_revenue")).first()[0] or 0.0
     assert total == pytest.approx(by_cat + uncategorised, rel=1e-9)
+
+
+def test_theme_sums_rebuild_the_forecast(job):
+    themed = explain.theme_contributions(job.refit_contributions, job.feature_labels)
+    b0 = {r.target: r.coef for r in job.model().where("position = 0").collect()}
+    rows = {r.date: r for r in job.refit_forecast.select("date", "log_revenue", "log_cogs").collect()}
+    sums = themed.groupBy("date", "target").agg(F.sum("contribution").alias("s"), F.sum("feature_count").alias("n"))
+    got = sums.collect()
+    assert len(got) == 2 * len(rows)
+    for r in got:
+        want = rows[r.date].log_revenue if r.target == "Revenue" else rows[r.date].log_cogs
+        assert b0[r.target] + r.s == pytest.approx(want, rel=1e-9, abs=1e-9)
+        assert r.n == len(job.feature_names)
+    # Brute force on one day: the theme of each feature, summed by hand.
+    day = min(rows)
+    labels = {r.feature: r.theme for r in job.feature_labels.collect()}
+    by_hand = {}
+    for r in job.refit_contributions.where((F.col("date") == F.lit(day)) & (F.col("target") == "COGS")).collect():
+        by_hand[labels[r.feature]] = by_hand.get(labels[r.feature], 0.0) + r.contribution
+    got_day = {r.business_signal: r.contribution
+               for r in themed.where((F.col("date") == F.lit(day)) & (F.col("target") == "COGS")).collect()}
+    assert got_day.keys() == by_hand.keys()
+    for k, v in by_hand.items():
+        assert got_day[k] == pytest.approx(v, rel=1e-9, abs=1e-12)

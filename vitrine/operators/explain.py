@@ -106,3 +106,19 @@ def driver_summary(explained: DataFrame, top_k: int = 3) -> DataFrame:
                        F.col("main_upward_drivers"), F.lit(". It is mainly reduced by "),
                        F.col("main_downward_drivers"), F.lit("."))
     return out.withColumn("business_reading", reading)
+
+
+def theme_contributions(contrib: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per (series, target, date) and business theme: the summed log contribution of the
+    theme's features, how many features it has, and the direction it moves the forecast.
+
+    With the intercept, the theme sums of a date add up to its log prediction. The labels
+    have one row per model feature, so they are broadcast.
+    """
+    themed = contrib.join(F.broadcast(labels.select("feature", "theme")), "feature", "left")
+    themed = themed.withColumn("theme", F.coalesce("theme", F.lit(OTHER_THEME)))
+    per = themed.groupBy("series_id", "target", "date", "theme").agg(
+        F.sum("contribution").alias("contribution"), F.count(F.lit(1)).alias("feature_count"))
+    return per.select(
+        "series_id", "target", "date", F.col("theme").alias("business_signal"), "contribution", "feature_count",
+        F.when(F.col("contribution") >= 0, "pushes forecast up").otherwise("pushes forecast down").alias("direction"))

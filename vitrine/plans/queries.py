@@ -439,6 +439,12 @@ def category_walk_forward_validation(spark, base_path, cutoffs: list[dt.date] |
     return job.walk_forward(cutoffs).withColumnRenamed("series_id", "category")
 
 
+def forecast_explanations_by_theme(spark, base_path):
+    """Per forecast day and target: the ridge contributions summed by business theme."""
+    job = _job(spark, base_path)
+    return _one_series(explain.theme_contributions(job.refit_contributions, job.feature_labels))
+
+
 def linear_contributions(spark, base_path):
     c = _job(spark, base_path).refit_contributions
     return c.select("date", "target", "feature", "feature_value", "contribution")
