@@ -69,4 +69,5 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine-tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    # The schema is known, so the read needs no job to collect it from the file footers.
+    return spark.read.schema(df.schema).parquet(folder)
