@@ -203,3 +203,47 @@ def test_report_format_strings(spark):
     r = finance.report_format(annual).first()
     assert (r.year, r.gross_revenue, r.net_revenue, r.cogs, r.gross_margin) == ("2020", "1.2M", "1.5K", "999", "-2.5K")
     assert (r.order_count, r.margin_rate) == ("1,234", "23.5%")
+
+
+def test_daily_line_totals_feed_series_and_item_mix(spark, tmp_path):
+    """One aggregate of the lines per day and category gives the same series and item mix
+    as summing the lines directly, with NULL categories, costs and discounts, a repeated
+    line, an unknown product, a line without an order date and a day without lines."""
+    base = write_tables(
+        spark, str(tmp_path),
+        products=[(1, "tee", "Casual", "s", 100.0, 60.0, D(2020, 1, 1)),
+                  (2, "coat", "Outdoor", "s", 300.0, None, D(2020, 1, 1)),
+                  (3, "cap", None, "s", 20.0, 5.0, D(2020, 1, 1))],
+        shop_orders=[(10, D(2021, 3, 1), 7, "delivered", "credit_card", "mobile", "direct", "00001"),
+                     (11, D(2021, 3, 3), 8, "delivered", "credit_card", "mobile", "direct", "00001"),
+                     (12, None, 8, "created", "credit_card", "mobile", "direct", "00001")],
+        order_lines=[(10, 1, 2, 90.0, 10.0, None), (10, 1, 2, 90.0, 10.0, None),
+                     (10, 2, 1, 280.0, None, None), (11, 3, 3, 20.0, 0.0, None),
+                     (11, 99, 1, 50.0, 5.0, None), (11, 2, 1, None, 0.0, None), (12, 1, 1, 95.0, 0.0, None)])
+    tables = ShopTables(spark, base)
+    fact = facts.line_fact(tables.order_lines, tables.products, tables.shop_orders)
+    totals = signals.daily_line_totals(fact, ["category"])
+
+    series = {r.date: (r.revenue, r.cogs) for r in signals.series_from_totals(totals).collect()}
+    # 1 March: 2·(2·90 − 10) + (280 − 0); cost 2·2·60 (the coat has no cost).
+    # 3 March: 3·20 + (50 − 5) (unknown product); cost 3·5. The line without a price adds nothing.
+    assert series == {D(2021, 3, 1): (620.0, 240.0), D(2021, 3, 2): (0.0, 0.0), D(2021, 3, 3): (105.0, 15.0)}
+
+    by_cat = {(r.series_id, r.date): (r.revenue, r.cogs)
+              for r in signals.series_from_totals(totals, "category").collect()}
+    assert sorted({k[0] for k in by_cat}) == ["Casual", "Outdoor"]
+    assert by_cat[("Casual", D(2021, 3, 1))] == (340.0, 240.0)
+    assert by_cat[("Outdoor", D(2021, 3, 1))] == (280.0, 0.0)
+    assert by_cat[("Outdoor", D(2021, 3, 3))] == (0.0, 0.0)
+    assert by_cat[("Casual", D(2021, 3, 2))] == (0.0, 0.0)
+
+    mix = {r.date: r for r in signals.item_mix_from_totals(totals).collect()}
+    direct = {r.date: r for r in signals.daily_item_mix(fact).collect()}
+    assert mix.keys() == direct.keys() == {D(2021, 3, 1), D(2021, 3, 3)}
+    m = mix[D(2021, 3, 1)]
+    # The coat's NULL discount leaves it out of the payment proxy but not out of the units.
+    assert (m.units, m.discount_amount, m.payment_value_proxy) == (5.0, 20.0, 340.0)
+    assert (m.casual_units, m.outdoor_units, m.streetwear_units) == (4.0, 1.0, 0.0)
+    assert m.casual_unit_share == pytest.approx(0.8)
+    for d in mix:
+        assert mix[d].asDict() == pytest.approx(direct[d].asDict())
