@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import data_dir
-from vitrine.operators import explain, forecast, ridge
+from vitrine.operators import explain, features, forecast, ridge
 from vitrine.plans.shop import ShopJob
 
 
@@ -166,6 +166,8 @@ def test_theme_sums_rebuild_the_forecast(job):
         want = rows[r.date].log_revenue if r.target == "Revenue" else rows[r.date].log_cogs
         assert b0[r.target] + r.s == pytest.approx(want, rel=1e-9, abs=1e-9)
         assert r.n == len(job.feature_names)
+    feats = explain.model_features(features.model_frame(job.frame(), job.feature_names)).collect()
+    assert sorted((r.position, r.feature) for r in feats) == list(enumerate(job.feature_names, start=1))
     # Brute force on one day: the theme of each feature, summed by hand.
     day = min(rows)
     labels = {r.feature: r.theme for r in job.feature_labels.collect()}

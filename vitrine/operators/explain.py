@@ -57,7 +57,10 @@ def feature_signal_labels(features: DataFrame) -> DataFrame:
 
 def model_features(frame_map: DataFrame) -> DataFrame:
     """The distinct features of a model frame (its ``features`` map) with their positions."""
-    return (frame_map.select(F.posexplode(F.map_keys("features")).alias("pos", "feature"))
+    # Rows share their key list, so the distinct lists (one per partition after the partial
+    # aggregation) are exploded rather than every row's keys.
+    names = frame_map.select(F.map_keys("features").alias("names")).distinct()
+    return (names.select(F.posexplode("names").alias("pos", "feature"))
             .select((F.col("pos") + 1).cast("int").alias("position"), "feature").distinct())
 
 
