@@ -179,3 +179,21 @@ def test_theme_sums_rebuild_the_forecast(job):
     assert got_day.keys() == by_hand.keys()
     for k, v in by_hand.items():
         assert got_day[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
+def test_ridge_predict_matches_numpy(job):
+    names = job.feature_names
+    train = job.training().toPandas().sort_values("date")
+    model = job.model().toPandas()
+    got = ridge.ridge_predict(job.training(), job.model(), names).toPandas()
+    assert len(got) == 2 * len(train)
+    x = train[names].to_numpy(float)
+    for label in ("Revenue", "COGS"):
+        m = model[model.target == label].sort_values("position")
+        assert list(m.feature.iloc[1:]) == names
+        b0 = m.coef.iloc[0]
+        mu, sigma, coef = (m[c].iloc[1:].to_numpy(float) for c in ("mu", "sigma", "coef"))
+        want = b0 + ((x - mu) / sigma) @ coef
+        mine = got[got.target == label].sort_values("date")
+        assert np.allclose(mine.log_prediction.to_numpy(), want, rtol=1e-9, atol=1e-9)
+        assert np.allclose(mine.prediction.to_numpy(), np.maximum(np.expm1(want), 0.0), rtol=1e-9, atol=1e-9)
