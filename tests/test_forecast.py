@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import data_dir
-from vitrine.operators import explain, features, forecast, ridge
+from vitrine.operators import baseline, explain, features, forecast, ridge
 from vitrine.plans.shop import ShopJob
 
 
@@ -197,3 +197,16 @@ def test_ridge_predict_matches_numpy(job):
         mine = got[got.target == label].sort_values("date")
         assert np.allclose(mine.log_prediction.to_numpy(), want, rtol=1e-9, atol=1e-9)
         assert np.allclose(mine.prediction.to_numpy(), np.maximum(np.expm1(want), 0.0), rtol=1e-9, atol=1e-9)
+
+
+def test_explanations_from_notable_days_only(job):
+    """Splitting only the notable days into contributions explains them exactly as
+    splitting every forecast day does."""
+    dates = baseline.notable_dates(job.refit_forecast.select("series_id", "date", "revenue"))
+    every_day = explain.explain_dates(job.refit_contributions, job.model(), dates, job.feature_labels)
+    got = sorted(tuple(r) for r in job.explained.collect())
+    want = sorted(tuple(r) for r in every_day.collect())
+    assert len(got) == len(want) > 0
+    for a, b in zip(got, want):
+        assert a[:3] == b[:3] and a[5] == b[5] and a[8:] == b[8:]
+        assert a[3:5] == pytest.approx(b[3:5], rel=1e-9) and a[6:8] == pytest.approx(b[6:8], rel=1e-9, abs=1e-12)

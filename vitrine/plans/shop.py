@@ -223,7 +223,11 @@ class ShopJob:
     @cached_property
     def explained(self) -> DataFrame:
         dates = baseline.notable_dates(self.refit_forecast.select("series_id", "date", "revenue"))
-        return explain.explain_dates(self.refit_contributions, self.model(), dates, self.feature_labels)
+        # Only the notable days (at most four per series) are split into contributions.
+        rows = self.refit_forecast.select("series_id", "date", *self.feature_names).join(
+            dates.select("series_id", "date").distinct(), ["series_id", "date"], "left_semi")
+        contrib = ridge.contributions(rows, self.model(), self.feature_names)
+        return explain.explain_dates(contrib, self.model(), dates, self.feature_labels)
 
     def walk_forward(self, cutoffs: list[dt.date]) -> DataFrame:
         """Per cutoff: profiles and model up to the cutoff, a recursive forecast of the next
