@@ -1 +1,51 @@
-"""Clean, deduplicate and pack a corpus for training, one written stage after another."""
+"""Clean, deduplicate and pack a corpus for training.
+
+Each stage takes the documents that the one before it kept, applies one operator of
+``vitrine.llm`` to all of them and returns what it keeps. Its result is written before the
+next stage reads it, so a failure costs one stage at most.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrine.llm import ngram_join, packing, quality, toxic_spans
+from vitrine.session import materialize
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents without toxic passages."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~toxic_spans.held_out("doc_id"))
+    scored = toxic_spans.score_toxicity(docs, toxic_spans.fit_toxicity(docs, labels), docs.columns)
+    return scored.where(F.col("score") < toxic_spans.TOXIC_SCORE).select(*docs.columns)
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents that read like running text."""
+    return quality.judge_quality(docs, docs.columns).where("kept").select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each near-duplicate group."""
+    groups = ngram_join.near_duplicate_groups(docs)
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the documents into training sequences."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [("toxicity", drop_toxic), ("quality", drop_low_quality), ("near duplicates", drop_near_duplicates),
+          ("packing", pack)]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a corpus folder."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir))
+    return docs
