@@ -166,7 +166,7 @@ def test_lenient_csv_read(spark, tmp_path):
         "order_id,order_date,customer_id,order_status,payment_method,device_type,order_source,zip\n"
         "1,2020-01-05,7,delivered,card,mobile,direct,00001\n"
         "2,31/02/2019,8,,card,desktop,referral,00002\n")
-    from vitrine.sources.files import read_csv_lenient
+    from vitrine.sources.csv_files import read_csv_lenient
     rows = {r.order_id: r for r in read_csv_lenient(spark, str(folder), SCHEMAS["shop_orders"]).collect()}
     assert rows[1].order_date == D(2020, 1, 5) and rows[2].order_date is None and rows[2].order_status is None
 

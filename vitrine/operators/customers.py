@@ -199,7 +199,7 @@ def customer_pareto(tiered: DataFrame, customers: DataFrame) -> DataFrame:
            .where(F.col("profit") > 0))
     ranked = global_rank(per, [F.col("profit").desc(), F.col("customer_id").asc()],
                          running_sum="profit", running_col="cum_profit")
-    stats = per.agg(F.count(F.lit(1)).alias("_n"), F.sum("profit").alias("_total"))
+    stats = ranked.agg(F.count(F.lit(1)).alias("_n"), F.sum("profit").alias("_total"))
     out = ranked.crossJoin(F.broadcast(stats))
     return out.select("customer_id", "gender", "age_group", "revenue", "cost", "profit", "rank",
                       (F.col("rank") / F.col("_n")).alias("customer_share"), "cum_profit",

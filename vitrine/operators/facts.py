@@ -24,29 +24,17 @@ class DuplicateKeyError(RuntimeError):
 def unique_side(df: DataFrame, keys: list[str], label: str) -> DataFrame:
     """``df`` with a run-time check that ``keys`` are unique; rows with a NULL key are dropped.
 
-    The check is one aggregation by the key. A shuffle join on that key needs the same
-    partitioning anyway, so the check adds no exchange. A repeated key stops the job
-    with an error naming the table and the key.
+    The keys are counted beside the join, to one row that every task gets. The join itself
+    reads the plain table, so adaptive execution can still split a hot key. A repeated key
+    stops the job with an error naming the table and the key.
     """
-    others = [c for c in df.columns if c not in keys]
-    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    grouped = df.where(not_null).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_key_rows"), *[F.first(c).alias(c) for c in others])
-    key_text = F.concat_ws(",", *[F.col(k).cast("string") for k in keys])
-    check = F.when(F.col("_key_rows") > 1,
-                   F.raise_error(F.concat(F.lit(f"repeated key in {label}: "), key_text))).otherwise(F.lit(True))
-    return grouped.where(check).select(*df.columns)
-
-
-def validated_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "left",
-                   validate: str = "m:1", label: str = "right") -> DataFrame:
-    """Equi-join that fails when the key repeats on the right (``m:1``) or on either side (``1:1``)."""
-    if validate not in ("m:1", "1:1"):
-        raise ValueError(validate)
-    right = unique_side(right, on, label)
-    if validate == "1:1":
-        left = unique_side(left, on, "left side")
-    return left.join(right, on, how)
+    not_null = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    repeated = not_null.groupBy(*keys).count().where("count > 1")
+    key_text = F.min(F.concat_ws(",", *[F.col(k).cast("string") for k in keys]))
+    error = F.raise_error(F.concat(F.lit(f"repeated key in {label}: "), F.col("_repeated")))
+    check = repeated.agg(key_text.alias("_repeated")).select(
+        F.when(F.col("_repeated").isNotNull(), error.cast("boolean")).otherwise(F.lit(True)).alias("_unique"))
+    return not_null.crossJoin(F.broadcast(check)).where("_unique").select(*df.columns)
 
 
 def key_uniqueness_check(tables: ShopTables, keys=ONE_SIDE_KEYS) -> DataFrame:

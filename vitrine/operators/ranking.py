@@ -26,13 +26,12 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 ranges: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1..n in ``order`` (a total order) and, optionally, a running sum.
 
-    ``order`` must break all ties, so the ranks are unique and deterministic. The input is
-    written to the checkpoint folder first, so the range boundaries, which are sampled
-    from it, are the same each time Spark reads it.
+    ``order`` must break all ties, so the ranks are unique and deterministic. Spark samples
+    the range boundaries anew for each shuffle, so the ranges are written together with the
+    rows. The ranks and the offsets are then taken from the same ranges.
     """
-    stable = materialize(df)
-    n = _range_count(stable, ranges)
-    ranged = stable.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    n = _range_count(df, ranges)
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
     w = Window.partitionBy("_range").orderBy(*order)
     local = ranged.withColumn("_local_rank", F.row_number().over(w))
     per_range = [F.count(F.lit(1)).alias("_range_rows")]
@@ -62,21 +61,18 @@ def exact_percentiles(df: DataFrame, value_col: str, quantiles: list[tuple[str,
 
     With n sorted values x0..x(n-1), quantile q lies at position q·(n-1) and is
     interpolated between its two neighbours. Returns ``metric, value`` with one row per
-    ``(name, q)``. The values are ranked with ``global_rank``, so no task ever holds all
-    of them. With no values, every percentile is NULL.
+    ``(name, q)``. Rows are counted per distinct value first, and a running count over the
+    values tells which one lies at a position. With no values, every percentile is NULL.
     """
     spark = df.sparkSession
-    values = df.select(F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ranked = global_rank(values.withColumn("_tie", F.monotonically_increasing_id()),
-                         [F.col("v").asc(), F.col("_tie").asc()]).select("rank", "v")
-    n = values.agg(F.count(F.lit(1)).alias("n"))
+    counts = (df.select(F.col(value_col).cast("double").alias("v")).where("v is not null")
+              .groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("rows")))
+    ranked = global_rank(counts, [F.col("v").asc()], running_sum="rows", running_col="upto").select("v", "upto")
     wanted = spark.createDataFrame([(name, float(q)) for name, q in quantiles], "metric string, q double")
-    pos = (wanted.crossJoin(n)
-           .withColumn("pos", F.col("q") * (F.col("n") - 1))
-           .withColumn("lo", F.floor("pos").cast("bigint") + 1)
-           .withColumn("hi", F.ceil("pos").cast("bigint") + 1)
-           .withColumn("frac", F.col("pos") - F.floor("pos")))
-    lo = ranked.select(F.col("rank").alias("lo"), F.col("v").alias("v_lo"))
-    hi = ranked.select(F.col("rank").alias("hi"), F.col("v").alias("v_hi"))
-    out = pos.join(lo, "lo", "left").join(hi, "hi", "left")
-    return out.select("metric", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("value"))
+    position = F.col("q") * (F.col("n") - 1)
+    positions = wanted.crossJoin(ranked.agg(F.max("upto").alias("n"))).select("metric", position.alias("at"))
+    # Few quantiles meet the distinct values; only the two neighbours of each are kept.
+    found = positions.join(ranked, F.col("upto") > F.floor("at"), "left").groupBy("metric", "at").agg(
+        F.min("v").alias("low"), F.min(F.when(F.col("upto") > F.ceil("at"), F.col("v"))).alias("high"))
+    share = F.col("at") - F.floor("at")
+    return found.select("metric", (F.col("low") + (F.col("high") - F.col("low")) * share).alias("value"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import baseline, customers, explain, facts, finance, segments, signals
 from vitrine.plans.shop import ShopJob, output_root
 from vitrine.session import materialize
-from vitrine.sources import files
+from vitrine.sources import csv_files, files
 
 
 def _out(spark: SparkSession, job_name: str, out_dir: str | None) -> str:
@@ -67,7 +67,7 @@ def submission(requested: DataFrame, forecast: DataFrame) -> DataFrame:
 def write_submission(requested: DataFrame, forecast: DataFrame, path: str) -> DataFrame:
     """Write the submission as one header CSV file (the requested dates bound its size)."""
     sub = submission(requested, forecast)
-    files.write_csv(sub, path, single_file=True)
+    csv_files.write_csv(sub, path, single_file=True)
     return sub
 
 
@@ -97,7 +97,7 @@ def seasonal_baseline_run(spark: SparkSession, base_path: str, out_dir: str | No
     dates = baseline.requested_per_series(series, *requested)
     fc = baseline.wide_forecast(baseline.seasonal_forecast_long(series, dates, years, job.base_year, growth, index))
     fc = materialize(fc)
-    files.write_csv(baseline.baseline_backtest(series, years, job.base_year).drop("series_id"), f"{root}/backtest")
+    csv_files.write_csv(baseline.baseline_backtest(series, years, job.base_year).drop("series_id"), f"{root}/backtest")
     write_submission(signals.requested_dates(spark, *requested), fc.drop("series_id"), f"{root}/forecast")
     return fc.select("date", "revenue", "cogs")
 
@@ -112,14 +112,14 @@ def feature_forecast_run(spark: SparkSession, base_path: str, out_dir: str | Non
     """
     job = ShopJob(spark, base_path, requested=requested, holdout_year=holdout_year)
     root = _out(spark, "feature_forecast_run", out_dir)
-    files.write_csv(files.table_profile(spark, base_path), f"{root}/table_profile")
+    csv_files.write_csv(files.table_profile(spark, base_path), f"{root}/table_profile")
     cutoff = dt.date(holdout_year - 1, 12, 31)
-    files.write_csv(job.walk_forward([cutoff]).drop("series_id"), f"{root}/holdout_metrics")
+    csv_files.write_csv(job.walk_forward([cutoff]).drop("series_id"), f"{root}/holdout_metrics")
     fc = job.refit_forecast.select("series_id", "date", F.greatest("revenue", F.lit(0.0)).alias("revenue"),
                                    F.greatest("cogs", F.lit(0.0)).alias("cogs"))
     write_submission(signals.requested_dates(spark, *requested), fc.drop("series_id"), f"{root}/submission")
     # The explanation rows (a few per notable date and target) feed both files below.
     explained = materialize(job.explained)
-    files.write_csv(explained.drop("series_id", "rank"), f"{root}/explanations")
-    files.write_csv(explain.driver_summary(explained).drop("series_id"), f"{root}/driver_summary")
+    csv_files.write_csv(explained.drop("series_id", "rank"), f"{root}/explanations")
+    csv_files.write_csv(explain.driver_summary(explained).drop("series_id"), f"{root}/driver_summary")
     return fc.drop("series_id")

@@ -38,14 +38,15 @@ class ShopJob:
                  requested: tuple[dt.date, dt.date] = signals.DEFAULT_REQUESTED,
                  years: tuple[int, int] = baseline.DEFAULT_YEARS, base_year: int | None = None,
                  holdout_year: int = DEFAULT_HOLDOUT_YEAR, alpha: float = ridge.DEFAULT_ALPHA,
-                 series_by: str | None = None):
+                 series_by: str | None = None, file_format: str = "parquet"):
         """``series_by`` names the line column whose values are the forecast series (for
         example ``"category"``); without it the whole business is one series, ``'all'``.
-        Every series shares the calendar of all lines and the business-wide signals."""
+        Every series shares the calendar of all lines and the business-wide signals.
+        ``file_format`` is that of the tables: ``parquet`` or ``csv``."""
         self.spark = spark
         self.series_by = series_by
         self.base_path = base_path
-        self.tables = ShopTables(spark, base_path)
+        self.tables = ShopTables(spark, base_path, file_format)
         self.requested = requested
         self.years = years
         self.base_year = base_year if base_year is not None else years[1]

@@ -1,6 +1,6 @@
 """Reading the shop tables with their declared schemas.
 
-``ShopTables`` opens each table lazily as a Parquet scan. Only the columns a job selects
+``ShopTables`` opens each table lazily, as Parquet or as header CSV. Only the columns a job selects
 reach the scan (column pruning) and filters on them are pushed into it. A declared column
 that is missing, or stored with another type, fails the read; floating NaN becomes NULL.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.sources.csv_files import read_csv_lenient
 from vitrine.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
@@ -44,8 +45,13 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, base_path: str, name: str) -> DataFrame:
-    """One raw table, with its declared columns only."""
+def read_table(spark: SparkSession, base_path: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """One raw table, with its declared columns only.
+
+    ``csv`` reads the header CSV file or folder ``<name>.csv``; values that do not parse are NULL.
+    """
+    if file_format == "csv":
+        return conform(read_csv_lenient(spark, f"{base_path.rstrip('/')}/{name}.csv", SCHEMAS[name]), SCHEMAS[name], name)
     return conform(spark.read.parquet(table_path(base_path, name)), SCHEMAS[name], name)
 
 
@@ -55,13 +61,14 @@ class ShopTables:
 
     spark: SparkSession
     base_path: str
+    file_format: str = "parquet"
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_path, name)
+            self._cache[name] = read_table(self.spark, self.base_path, name, self.file_format)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
