@@ -58,7 +58,8 @@ def windows(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows = -(-len(features) // WINDOW_WORDS)
     padded = np.zeros(rows * WINDOW_WORDS, np.int32)
     padded[:len(features)] = features
-    return padded.reshape(rows, -1), (np.arange(padded.size) < len(features)).reshape(rows, -1)
+    shape = (rows, WINDOW_WORDS)
+    return padded.reshape(shape), (np.arange(padded.size) < len(features)).reshape(shape)
 
 
 def marginals(features: np.ndarray, real: np.ndarray, weights: np.ndarray,
