@@ -15,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ SEQUENCE_TOKENS = 4096
 BLOCK_TOKENS = 1 << 22
 END_ID = 2
 LINEAR_COST, QUADRATIC_COST = 1.0, 1.0 / 1024
-WORD_LIMIT = 1 << 20
+WORD_LIMIT = 1 << 19
 
 
 class WordEncoder:
@@ -53,8 +54,6 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Add the ids of ``words`` to the table."""
-        if len(self.words) > WORD_LIMIT:
-            self.words.clear()
         marks = {mark: self._by_full(mark) for mark in ".,"}
         stems: dict[str, str] = {}  # the plain lower-case part of a word
         for word in words:
@@ -78,11 +77,11 @@ class WordEncoder:
         """Ids as little-endian unsigned 32-bit integers."""
         if any(token in text for token in self.added):
             return self._by_full(text)
+        if len(self.words) > WORD_LIMIT:  # the words met first are mostly the frequent ones
+            self.words = dict(islice(self.words.items(), WORD_LIMIT // 2))
         words = text.replace("\n", " ").split(" ")
         if missing := set(words).difference(self.words):
             self._learn(missing)
-            if missing := set(words).difference(self.words):  # the table was cleared meanwhile
-                self._learn(missing)
         return b"".join(map(self.words.__getitem__, words))
 
 
