@@ -23,6 +23,7 @@ CASES = [
     ("financial_summary", finance.FINANCIAL_SUMMARY_SQL),
     ("annual_summary", finance.ANNUAL_SUMMARY_SQL),
     ("active_pnl_periods", finance.ACTIVE_PNL_PERIODS_SQL),
+    ("active_pnl_years", finance.ACTIVE_PNL_YEARS_SQL),
     ("cash_flow_periods", finance.CASH_FLOW_PERIODS_SQL),
     ("financial_long_extract", finance.FINANCIAL_LONG_EXTRACT_SQL),
     ("overstock_exposure", finance.OVERSTOCK_EXPOSURE_SQL),
@@ -35,6 +36,8 @@ CASES = [
     ("customer_year_groups", customers.CUSTOMER_YEAR_GROUPS_SQL),
     ("customer_lifecycle", customers.CUSTOMER_LIFECYCLE_SQL),
     ("lifecycle_kpis", customers.LIFECYCLE_KPIS_SQL),
+    ("lifecycle_kpis_long", customers.LIFECYCLE_KPIS_LONG_SQL),
+    ("lifecycle_report", customers.LIFECYCLE_REPORT_SQL),
     ("revenue_change_drivers", customers.REVENUE_CHANGE_DRIVERS_SQL),
     ("high_value_group_summary", customers.HIGH_VALUE_GROUP_SUMMARY_SQL),
     ("high_customer_lines", customers.HIGH_CUSTOMER_LINES_SQL),

@@ -42,14 +42,3 @@ def finite_or_zero(c) -> Column:
     c = _col(c).cast("double")
     bad = c.isNull() | F.isnan(c) | (c == float("inf")) | (c == float("-inf"))
     return F.when(bad, F.lit(0.0)).otherwise(c)
-
-
-def count_when(cond: Column) -> Column:
-    """Number of rows where ``cond`` is true."""
-    return F.count(F.when(cond, F.lit(1)))
-
-
-def null_nan(c) -> Column:
-    """NaN read as NULL; other values unchanged."""
-    c = _col(c)
-    return F.nanvl(c, F.lit(None).cast("double"))

@@ -91,7 +91,7 @@ def lifecycle_kpis(panel: DataFrame) -> DataFrame:
     """Per year, group and status: customers, mean frequency and order value, High revenue and profit,
     each of the first three with its change from the previous existing year."""
     kpis = (panel.groupBy("year", "customer_group", "status")
-            .agg(F.count_distinct("customer_id").alias("customers"),
+            .agg(F.count(F.lit(1)).alias("customers"),  # one row per customer and year
                  F.avg("frequency").alias("avg_frequency"),
                  F.avg("aov").alias("avg_aov"),
                  sum_or_zero("high_revenue").cast("double").alias("high_revenue"),
@@ -121,12 +121,34 @@ def revenue_change_drivers(kpis: DataFrame) -> DataFrame:
                       "prev_revenue", "revenue_change", "revenue_pct_change", "year_total_change", "driver_share")
 
 
+def _position(col: str, order: dict[str, int]):
+    """The report position of a label; unknown labels come last."""
+    cases = [F.when(F.col(col) == name, F.lit(pos)) for name, pos in order.items()]
+    return F.coalesce(*cases, F.lit(99)).cast("int")
+
+
 def group_order_expr(col: str = "customer_group"):
-    c = F.col(col)
-    expr = F.lit(99)
-    for name, pos in reversed(list(GROUP_ORDER.items())):
-        expr = F.when(c == name, F.lit(pos)).otherwise(expr)
-    return expr.cast("int")
+    return _position(col, GROUP_ORDER)
+
+
+def lifecycle_report(kpis: DataFrame) -> DataFrame:
+    """KPIs and revenue drivers side by side, by year, customer group and status in business order."""
+    drivers = revenue_change_drivers(kpis).drop("high_revenue")
+    rows = (kpis.join(drivers, ["year", "customer_group", "status"])
+            .withColumns({"group_order": group_order_expr(), "status_order": _position("status", STATUS_ORDER)}))
+    ranked = global_rank(rows, [F.col(c).asc() for c in ("year", "group_order", "status_order")], rank_col="sort_rank")
+    return ranked.select("year", "customer_group", "status", "group_order", "status_order", "sort_rank", "customers",
+                         "customers_change", "avg_frequency", "avg_frequency_change", "avg_aov", "avg_aov_change",
+                         "high_revenue", "high_profit", "revenue_share", "revenue_change", "revenue_pct_change",
+                         "year_total_change", "driver_share")
+
+
+def lifecycle_kpis_long(kpis: DataFrame) -> DataFrame:
+    """Customers, frequency and order value as one row per year, group, status and metric."""
+    values = [F.col(source).cast("double").alias(name) for source, name in
+              (("customers", "total_customer"), ("avg_frequency", "frequency"), ("avg_aov", "aov"))]
+    keys = ["year", "customer_group", "status"]
+    return kpis.select(*keys, *values).unpivot(keys, ["total_customer", "frequency", "aov"], "metric", "value")
 
 
 def high_value_group_summary(panel: DataFrame, positive_years_only: bool = True) -> DataFrame:
@@ -151,21 +173,31 @@ def high_value_group_summary(panel: DataFrame, positive_years_only: bool = True)
                       "pct_contribute_to_year_change")
 
 
-def high_customer_lines(tiered: DataFrame) -> DataFrame:
-    """Every line, of any tier and year, of customers who ever bought a High-tier line."""
-    high_customers = (tiered.where((F.col("price_tier") == "High") & F.col("customer_id").isNotNull())
-                      .select("customer_id").distinct())
+def high_customers(tiered: DataFrame) -> DataFrame:
+    """Customers who ever bought a High-tier line, once each."""
+    return (tiered.where((F.col("price_tier") == "High") & F.col("customer_id").isNotNull())
+            .select("customer_id").distinct())
+
+
+def high_customer_lines(tiered: DataFrame, high_customers: DataFrame) -> DataFrame:
+    """Every line, of any tier and year, of the ``high_customers``."""
     return tiered.where(F.col("customer_id").isNotNull()).join(high_customers, "customer_id", "left_semi")
 
 
 def _purchase_mix(lines: DataFrame, keys: list[str]) -> DataFrame:
-    return (lines.groupBy(*keys)
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 F.count(F.lit(1)).alias("lines"),
-                 F.count_distinct("customer_id").alias("customers"),
-                 sum_or_zero("quantity").cast("bigint").alias("quantity"),
-                 sum_or_zero("net_revenue").cast("double").alias("net_revenue"),
-                 sum_or_zero("gross_margin").cast("double").alias("gross_margin")))
+    """Orders, lines, customers and sums by ``keys``.
+
+    An order has one customer, so lines are summed per order, then per customer; orders and
+    customers are then plain counts.
+    """
+    sums = [sum_or_zero("quantity").cast("bigint").alias("quantity"),
+            sum_or_zero("net_revenue").cast("double").alias("net_revenue"),
+            sum_or_zero("gross_margin").cast("double").alias("gross_margin")]
+    per_order = lines.groupBy(*keys, "customer_id", "order_id").agg(F.count(F.lit(1)).alias("lines"), *sums)
+    per_customer = (per_order.groupBy(*keys, "customer_id")
+                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"), *sums))
+    return per_customer.groupBy(*keys).agg(F.sum("orders").alias("orders"), F.sum("lines").alias("lines"),
+                                           F.count(F.lit(1)).alias("customers"), *sums)
 
 
 def order_mix_by_bucket(hc_lines: DataFrame) -> DataFrame:
@@ -353,8 +385,9 @@ k AS (
 
 LIFECYCLE_KPIS_SQL = _KPI_CTE + "\nSELECT * FROM kpis\n"
 
-REVENUE_CHANGE_DRIVERS_SQL = _KPI_CTE + """,
-yr AS (SELECT year, SUM(high_revenue) AS year_revenue FROM kpis GROUP BY year)
+_DRIVERS_CTE = _KPI_CTE + """,
+yr AS (SELECT year, SUM(high_revenue) AS year_revenue FROM kpis GROUP BY year),
+drivers AS (
 SELECT k.year, k.customer_group, k.status, k.high_revenue, yr.year_revenue,
        CASE WHEN yr.year_revenue = 0 THEN 0 ELSE k.high_revenue / yr.year_revenue END AS revenue_share,
        LAG(k.high_revenue) OVER w AS prev_revenue,
@@ -364,6 +397,28 @@ SELECT k.year, k.customer_group, k.status, k.high_revenue, yr.year_revenue,
        (k.high_revenue - LAG(k.high_revenue) OVER w) / NULLIF(yr.year_revenue - py.year_revenue, 0) AS driver_share
 FROM kpis k JOIN yr USING (year) LEFT JOIN yr py ON py.year = k.year - 1
 WINDOW w AS (PARTITION BY k.customer_group, k.status ORDER BY k.year)
+)"""
+
+REVENUE_CHANGE_DRIVERS_SQL = _DRIVERS_CTE + "\nSELECT * FROM drivers\n"
+
+LIFECYCLE_KPIS_LONG_SQL = _KPI_CTE + """
+SELECT year, customer_group, status, 'total_customer' AS metric, CAST(customers AS DOUBLE) AS value FROM kpis
+UNION ALL SELECT year, customer_group, status, 'frequency', avg_frequency FROM kpis
+UNION ALL SELECT year, customer_group, status, 'aov', avg_aov FROM kpis
+"""
+
+LIFECYCLE_REPORT_SQL = _DRIVERS_CTE + """,
+placed AS (
+  SELECT *, CASE customer_group WHEN 'High only' THEN 0 WHEN 'High overlap medium' THEN 1
+                                WHEN 'High overlap low' THEN 2 ELSE 3 END AS group_order,
+         CASE status WHEN 'Old customer' THEN 0 WHEN 'New customer' THEN 1 ELSE 2 END AS status_order
+  FROM kpis
+)
+SELECT year, customer_group, status, group_order, status_order,
+       ROW_NUMBER() OVER (ORDER BY year, group_order, status_order) AS sort_rank, customers, customers_change,
+       avg_frequency, avg_frequency_change, avg_aov, avg_aov_change, p.high_revenue, high_profit, revenue_share,
+       revenue_change, revenue_pct_change, year_total_change, driver_share
+FROM placed p JOIN drivers d USING (year, customer_group, status)
 """
 
 HIGH_VALUE_GROUP_SUMMARY_SQL = _PANEL_CTE + """,

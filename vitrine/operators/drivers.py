@@ -93,27 +93,26 @@ def traffic_conversion(summary: DataFrame, new_orders: DataFrame) -> DataFrame:
                       "avg_bounce_rate")
 
 
-def high_customer_categories(fact: DataFrame, hc_lines: DataFrame) -> DataFrame:
+def high_customer_categories(hc_lines: DataFrame) -> DataFrame:
     """Units, gross revenue, distinct products and revenue share by category, for High-tier customers."""
-    customers = hc_lines.select("customer_id").distinct()
-    lines = (fact.where(F.col("category").isNotNull())
-             .join(customers, "customer_id", "left_semi"))
-    per = (lines.groupBy("category")
-           .agg(sum_or_zero("quantity").cast("bigint").alias("total_quantity"),
-                sum_or_zero("gross_revenue").cast("double").alias("total_revenue"),
-                F.count_distinct("product_id").alias("unique_products")))
+    sums = lambda quantity, revenue: [sum_or_zero(quantity).cast("bigint").alias("total_quantity"),
+                                      sum_or_zero(revenue).cast("double").alias("total_revenue")]
+    products = (hc_lines.where(F.col("category").isNotNull()).groupBy("category", "product_id")
+                .agg(*sums("quantity", "gross_revenue")))
+    per = products.groupBy("category").agg(*sums("total_quantity", "total_revenue"),
+                                           F.count("product_id").alias("unique_products"))
     total = per.agg(F.sum("total_revenue").alias("_all"))
     return (per.crossJoin(F.broadcast(total))
             .select("category", "total_quantity", "total_revenue", "unique_products",
                     div_or_null("total_revenue", "_all").alias("revenue_share")))
 
 
-def high_customer_promo_sources(shop_orders: DataFrame, order_lines: DataFrame, hc_lines: DataFrame) -> DataFrame:
+def high_customer_promo_sources(shop_orders: DataFrame, order_lines: DataFrame,
+                                high_customers: DataFrame) -> DataFrame:
     """Promotion orders of High-tier customers by order source, with share."""
-    customers = hc_lines.select("customer_id").distinct()
     promo_orders = order_lines.where(F.col("promo_id").isNotNull()).select("order_id").distinct()
     orders = (shop_orders.select("order_id", "customer_id", "order_source")
-              .join(customers, "customer_id", "left_semi")
+              .join(high_customers, "customer_id", "left_semi")
               .join(promo_orders, "order_id", "left_semi"))
     per = orders.groupBy("order_source").agg(F.count_distinct("order_id").alias("order_count"))
     total = per.agg(F.sum("order_count").alias("_all"))

@@ -125,12 +125,6 @@ def price_bucket(fact: DataFrame, thresholds: DataFrame) -> DataFrame:
     return fact.crossJoin(one).withColumn("price_tier", tier_expr()).drop("p40", "p70")
 
 
-def tiered_lines(tables: ShopTables) -> DataFrame:
-    """``line_fact`` with ``price_tier``: the common input of the tier and customer reports."""
-    fact = line_fact(tables.order_lines, tables.products, tables.shop_orders)
-    return price_bucket(fact, price_thresholds(tables.products))
-
-
 # Reference SQL (DuckDB, over the raw tables as views) stating what the queries return.
 
 SALES_FACT_SQL = """

@@ -280,6 +280,8 @@ SELECT year, month_label, gross_revenue AS Gross_Revenue, net_revenue AS Net_Rev
 FROM summary WHERE net_revenue <> 0 OR cogs <> 0
 """
 
+ACTIVE_PNL_YEARS_SQL = "SELECT * FROM (" + ANNUAL_SUMMARY_SQL + ") WHERE net_revenue <> 0\n"
+
 CASH_FLOW_PERIODS_SQL = _SUMMARY_CTE + """
 SELECT year, month_label, cash_in AS Cash_In_Actual, cash_out_inventory AS Cash_Out_Inventory,
        net_cash_flow AS Net_Cash_Flow

@@ -98,30 +98,38 @@ def gender_weights(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "gender_key string, gender string, weight double")
 
 
-def weighted_gender_allocation(tiered: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each line's revenue, cost and profit allocated to Male and Female by weight."""
+def _allocate(amounts: DataFrame, customers: DataFrame, keep: list[str]) -> DataFrame:
+    """Split ``net_revenue``, ``cogs_value`` and ``gross_margin`` of each row by its customer's gender."""
     cust = unique_side(customers.select("customer_id", "gender", "age_group"), ["customer_id"], "customers")
     key = F.lower(F.regexp_replace(F.col("raw_gender"), r"^\s+|\s+$", ""))
-    lines = (tiered.select("order_id", "customer_id", "order_date", "price_tier", "net_revenue", "cogs_value",
-                           "gross_margin")
-             .join(cust.withColumnRenamed("gender", "raw_gender"), "customer_id", "inner")
-             .withColumn("gender_key", key))
-    weights = F.broadcast(gender_weights(tiered.sparkSession))
-    out = lines.join(weights, "gender_key", "inner")
-    return out.select("order_id", "customer_id", "order_date", "price_tier", "age_group", "gender", "weight",
+    rows = (amounts.join(cust.withColumnRenamed("gender", "raw_gender"), "customer_id", "inner")
+            .withColumn("gender_key", key))
+    out = rows.join(F.broadcast(gender_weights(amounts.sparkSession)), "gender_key", "inner")
+    return out.select(*keep, "price_tier", "age_group", "gender", "weight",
                       (F.col("net_revenue") * F.col("weight")).alias("weighted_revenue"),
                       (F.col("cogs_value") * F.col("weight")).alias("weighted_cost"),
                       (F.col("gross_margin") * F.col("weight")).alias("weighted_profit"))
 
 
-def profit_segment_summary(allocated: DataFrame) -> DataFrame:
+def weighted_gender_allocation(tiered: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each line's revenue, cost and profit allocated to Male and Female by weight."""
+    lines = tiered.select("order_id", "customer_id", "order_date", "price_tier", "net_revenue", "cogs_value",
+                          "gross_margin")
+    return _allocate(lines, customers, ["order_id", "customer_id", "order_date"])
+
+
+def profit_segment_summary(tiered: DataFrame, customers: DataFrame) -> DataFrame:
     """Weighted profit by year, gender, tier and age band, plus All Ages subtotals.
 
-    Lines are aggregated once at the finest grain (NULL age kept); the subtotals are sums
-    of those few rows, so the lines are never expanded for a rollup.
+    Lines are summed per customer, year and tier before they meet the customers, so one
+    customer with very many lines is a few rows in the join. The subtotals are sums of the
+    finest rows (NULL age kept).
     """
-    fine = (allocated.where(F.col("order_date").isNotNull())
-            .groupBy(F.year("order_date").alias("year"), "gender", "price_tier", "age_group")
+    yearly = (tiered.where(F.col("order_date").isNotNull())
+              .groupBy("customer_id", F.year("order_date").alias("year"), "price_tier")
+              .agg(*[F.sum(c).alias(c) for c in ("net_revenue", "cogs_value", "gross_margin")]))
+    fine = (_allocate(yearly, customers, ["year"])
+            .groupBy("year", "gender", "price_tier", "age_group")
             .agg(sum_or_zero("weighted_revenue").cast("double").alias("revenue"),
                  sum_or_zero("weighted_cost").cast("double").alias("cost"),
                  sum_or_zero("weighted_profit").cast("double").alias("profit")))

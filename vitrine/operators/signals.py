@@ -62,13 +62,6 @@ def _count_if(cond: Column) -> Column:
 # Sales series and calendars
 
 
-def sales_calendar(fact: DataFrame) -> DataFrame:
-    """One row per day from the earliest to the latest order date of the fact's lines."""
-    bounds = fact.where(F.col("order_date").isNotNull()).agg(F.min("order_date").alias("lo"),
-                                                              F.max("order_date").alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-
-
 def daily_line_totals(fact: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Order lines summed by order date and ``keys``: the one pass over the lines that the
     daily sales series and the daily item mix share.

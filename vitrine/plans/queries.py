@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import baseline, customers, drivers, explain, facts, features, finance, ridge, segments
 from vitrine.operators import signals
 from vitrine.plans.shop import ShopJob
+from vitrine.session import materialize
 from vitrine.sources import files
 
 
@@ -36,7 +37,6 @@ def sales_fact(spark, base_path):
 def key_uniqueness_check(spark, base_path):
     """Rows, NULL, distinct and repeated keys of every one-side join key; fails on a repeat."""
     job = _job(spark, base_path)
-    from vitrine.session import materialize
     report = materialize(facts.key_uniqueness_check(job.tables))
     facts.assert_unique_keys(report)
     return report
@@ -73,6 +73,10 @@ def active_pnl_periods(spark, base_path):
     return finance.active_pnl_periods(_job(spark, base_path).financial_summary)
 
 
+def active_pnl_years(spark, base_path):
+    return finance.active_pnl_years(_job(spark, base_path).annual_summary)
+
+
 def cash_flow_periods(spark, base_path):
     return finance.cash_flow_periods(_job(spark, base_path).financial_summary)
 
@@ -151,6 +155,14 @@ def lifecycle_kpis(spark, base_path):
     return _job(spark, base_path).kpis
 
 
+def lifecycle_report(spark, base_path):
+    return customers.lifecycle_report(materialize(_job(spark, base_path).kpis))
+
+
+def lifecycle_kpis_long(spark, base_path):
+    return customers.lifecycle_kpis_long(_job(spark, base_path).kpis)
+
+
 def revenue_change_drivers(spark, base_path):
     return customers.revenue_change_drivers(_job(spark, base_path).kpis)
 
@@ -229,12 +241,12 @@ def traffic_conversion(spark, base_path):
 
 def high_customer_categories(spark, base_path):
     job = _job(spark, base_path)
-    return drivers.high_customer_categories(job.fact, job.hc_lines)
+    return drivers.high_customer_categories(job.hc_lines)
 
 
 def high_customer_promo_sources(spark, base_path):
     job = _job(spark, base_path)
-    return drivers.high_customer_promo_sources(job.tables.shop_orders, job.tables.order_lines, job.hc_lines)
+    return drivers.high_customer_promo_sources(job.tables.shop_orders, job.tables.order_lines, job.high_customers)
 
 
 # -- daily series and signals ------------------------------------------------------------

@@ -80,9 +80,14 @@ class ShopJob:
     def annual_summary(self) -> DataFrame:
         return finance.annual_summary(self.financial_summary)
 
+    @cached_property
+    def high_customers(self) -> DataFrame:
+        """Written once: joins then read a plain table, and a customer with very many lines can be split."""
+        return materialize(customers.high_customers(self.tiered))
+
     @cached_property
     def hc_lines(self) -> DataFrame:
-        return customers.high_customer_lines(self.tiered)
+        return customers.high_customer_lines(self.tiered, self.high_customers)
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -102,8 +107,7 @@ class ShopJob:
 
     @cached_property
     def segment_summary(self) -> DataFrame:
-        allocated = segments.weighted_gender_allocation(self.tiered, self.tables.customers)
-        return segments.profit_segment_summary(allocated)
+        return segments.profit_segment_summary(self.tiered, self.tables.customers)
 
     @cached_property
     def experience(self) -> DataFrame:
