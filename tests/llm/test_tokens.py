@@ -103,3 +103,11 @@ def test_packing_balances_attention_cost():
     for _, _, length, sequence, _ in pieces.tolist():
         cost[sequence] += packing.LINEAR_COST * length + packing.QUADRATIC_COST * length ** 2
     assert len(cost) == 8 and max(cost.values()) < 1.05 * min(cost.values())
+
+
+def test_trimmed_word_table_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(packing, "WORD_LIMIT", 4)
+    encoder = packing.WordEncoder(WORDS)
+    for text in ["one two three four five, six.", "seven one Two", "", "five, eight one nine ten eleven", "one two"]:
+        ids = encoder.full.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
