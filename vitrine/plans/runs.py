@@ -1,7 +1,8 @@
 """Whole jobs: the business report run, the seasonal baseline run and the feature forecast run.
 
 Each job reads one folder of shop tables, writes its results as header CSV folders under
-an output folder (overwriting an earlier run), and returns a small summary DataFrame.
+an output folder (overwriting an earlier run), and returns a small summary DataFrame. The
+intermediate tables of a run are removed when it ends or fails.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import baseline, customers, explain, facts, finance, segments, signals
 from vitrine.plans.shop import ShopJob, output_root
-from vitrine.session import materialize
+from vitrine.session import materialize, temporary_tables
 from vitrine.sources import csv_files, files
 
 
@@ -40,20 +41,22 @@ def business_report_run(spark: SparkSession, base_path: str, out_dir: str | None
     Returns ``report, rows`` counted from the files written. The tiered lines and the
     customer panel feed several reports, so they are written to the checkpoint folder once.
     """
-    job = ShopJob(spark, base_path)
-    keys = materialize(facts.key_uniqueness_check(job.tables))
-    facts.assert_unique_keys(keys)
-    job.__dict__["tiered"] = materialize(job.tiered)
-    job.__dict__["panel"] = materialize(job.panel)
-    written = files.export_reports(spark, business_reports(job), _out(spark, "business_report_run", out_dir))
-    return written.select("report", "rows")
+    with temporary_tables(spark):
+        job = ShopJob(spark, base_path)
+        keys = materialize(facts.key_uniqueness_check(job.tables))
+        facts.assert_unique_keys(keys)
+        job.__dict__["tiered"] = materialize(job.tiered)
+        job.__dict__["panel"] = materialize(job.panel)
+        written = files.export_reports(spark, business_reports(job), _out(spark, "business_report_run", out_dir))
+        return written.select("report", "rows")
 
 
 def report_export(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Write the monthly P&L and the price thresholds as header CSV folders and count them back."""
-    job = ShopJob(spark, base_path)
-    reports = {"monthly_pnl": finance.monthly_pnl(job.fact), "price_thresholds": job.thresholds}
-    return files.export_reports(spark, reports, _out(spark, "report_export", out_dir))
+    with temporary_tables(spark):
+        job = ShopJob(spark, base_path)
+        reports = {"monthly_pnl": finance.monthly_pnl(job.fact), "price_thresholds": job.thresholds}
+        return files.export_reports(spark, reports, _out(spark, "report_export", out_dir))
 
 
 def submission(requested: DataFrame, forecast: DataFrame) -> DataFrame:
@@ -73,11 +76,12 @@ def write_submission(requested: DataFrame, forecast: DataFrame, path: str) -> Da
 
 def forecast_submission(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """The seasonal baseline forecast for the requested dates, written as a submission file."""
-    job = ShopJob(spark, base_path)
-    fc = job.seasonal_forecast().drop("series_id")
-    req = signals.requested_dates(spark, *job.requested)
-    path = _out(spark, "forecast_submission", out_dir) + "/submission"
-    write_submission(req, fc, path)
+    with temporary_tables(spark):
+        job = ShopJob(spark, base_path)
+        fc = job.seasonal_forecast().drop("series_id")
+        req = signals.requested_dates(spark, *job.requested)
+        path = _out(spark, "forecast_submission", out_dir) + "/submission"
+        write_submission(req, fc, path)
     return spark.read.option("header", True).schema("Date string, Revenue double, COGS double").csv(path)
 
 
@@ -89,17 +93,18 @@ def seasonal_baseline_run(spark: SparkSession, base_path: str, out_dir: str | No
     Writes the backtest and the forecast (ISO dates) under the output folder and returns
     the forecast rows.
     """
-    job = ShopJob(spark, base_path, requested=requested, years=years, base_year=base_year)
-    root = _out(spark, "seasonal_baseline_run", out_dir)
-    series = materialize(job.series)
-    growth = baseline.annual_growth(series, years)
-    index = baseline.seasonal_index(series)
-    dates = baseline.requested_per_series(series, *requested)
-    fc = baseline.wide_forecast(baseline.seasonal_forecast_long(series, dates, years, job.base_year, growth, index))
-    fc = materialize(fc)
-    csv_files.write_csv(baseline.baseline_backtest(series, years, job.base_year).drop("series_id"), f"{root}/backtest")
-    write_submission(signals.requested_dates(spark, *requested), fc.drop("series_id"), f"{root}/forecast")
-    return fc.select("date", "revenue", "cogs")
+    with temporary_tables(spark):
+        job = ShopJob(spark, base_path, requested=requested, years=years, base_year=base_year)
+        root = _out(spark, "seasonal_baseline_run", out_dir)
+        series = materialize(job.series)
+        growth = baseline.annual_growth(series, years)
+        index = baseline.seasonal_index(series)
+        dates = baseline.requested_per_series(series, *requested)
+        fc = baseline.wide_forecast(baseline.seasonal_forecast_long(series, dates, years, job.base_year, growth, index))
+        fc = materialize(fc, lasting=True)  # the result, one row per requested date
+        csv_files.write_csv(baseline.baseline_backtest(series, years, job.base_year).drop("series_id"), f"{root}/backtest")
+        write_submission(signals.requested_dates(spark, *requested), fc.drop("series_id"), f"{root}/forecast")
+        return fc.select("date", "revenue", "cogs")
 
 
 def feature_forecast_run(spark: SparkSession, base_path: str, out_dir: str | None = None,
@@ -110,16 +115,18 @@ def feature_forecast_run(spark: SparkSession, base_path: str, out_dir: str | Non
     Writes the input profile, the holdout metrics, the forecast file and the explanation
     tables under the output folder and returns the refit forecast of the requested dates.
     """
-    job = ShopJob(spark, base_path, requested=requested, holdout_year=holdout_year)
-    root = _out(spark, "feature_forecast_run", out_dir)
-    csv_files.write_csv(files.table_profile(spark, base_path), f"{root}/table_profile")
-    cutoff = dt.date(holdout_year - 1, 12, 31)
-    csv_files.write_csv(job.walk_forward([cutoff]).drop("series_id"), f"{root}/holdout_metrics")
-    fc = job.refit_forecast.select("series_id", "date", F.greatest("revenue", F.lit(0.0)).alias("revenue"),
-                                   F.greatest("cogs", F.lit(0.0)).alias("cogs"))
-    write_submission(signals.requested_dates(spark, *requested), fc.drop("series_id"), f"{root}/submission")
-    # The explanation rows (a few per notable date and target) feed both files below.
-    explained = materialize(job.explained)
-    csv_files.write_csv(explained.drop("series_id", "rank"), f"{root}/explanations")
-    csv_files.write_csv(explain.driver_summary(explained).drop("series_id"), f"{root}/driver_summary")
-    return fc.drop("series_id")
+    with temporary_tables(spark):
+        job = ShopJob(spark, base_path, requested=requested, holdout_year=holdout_year)
+        root = _out(spark, "feature_forecast_run", out_dir)
+        csv_files.write_csv(files.table_profile(spark, base_path), f"{root}/table_profile")
+        cutoff = dt.date(holdout_year - 1, 12, 31)
+        csv_files.write_csv(job.walk_forward([cutoff]).drop("series_id"), f"{root}/holdout_metrics")
+        fc = materialize(job.refit_forecast.select(
+            "series_id", "date", F.greatest("revenue", F.lit(0.0)).alias("revenue"),
+            F.greatest("cogs", F.lit(0.0)).alias("cogs")), lasting=True)  # the result, one row per requested date
+        write_submission(signals.requested_dates(spark, *requested), fc.drop("series_id"), f"{root}/submission")
+        # The explanation rows (a few per notable date and target) feed both files below.
+        explained = materialize(job.explained)
+        csv_files.write_csv(explained.drop("series_id", "rank"), f"{root}/explanations")
+        csv_files.write_csv(explain.driver_summary(explained).drop("series_id"), f"{root}/driver_summary")
+        return fc.drop("series_id")

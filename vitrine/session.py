@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,7 +59,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+# Folders that the innermost open `temporary_tables` block removes at its end.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` writes inside the block when it ends or fails.
+
+    Results are lazy, so write or collect them inside the block. A table written with
+    ``lasting=True`` stays. Nothing but folders made by `materialize` is removed.
+    """
+    folders: list[str] = []
+    token = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(hadoop).delete(path, True)
+
+
+def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and return the table read back.
 
     Used where a result is read by several later steps, or where later steps need a
@@ -64,10 +90,13 @@ def materialize(df: DataFrame) -> DataFrame:
     unlike an RDD checkpoint, which computes the plan a second time to write it unless
     it is cached, the write is the only job. Later steps read a plain Parquet table, so
     they get column pruning and the table's size for their join strategy, and a lost
-    executor recomputes nothing before this point. Each call writes a folder of its own.
+    executor recomputes nothing before this point. Each call writes a folder of its own,
+    which stays unless the call is made in a `temporary_tables` block and not ``lasting``.
     """
     spark = df.sparkSession
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine-tables/{uuid.uuid4().hex}"
+    if not lasting and (folders := _temporary.get()) is not None:
+        folders.append(folder)
     df.write.mode("errorifexists").parquet(folder)
     # The schema is known, so the read needs no job to collect it from the file footers.
     return spark.read.schema(df.schema).parquet(folder)
