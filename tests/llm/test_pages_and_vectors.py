@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from vitrine.llm import page_text, url_rules, vector_links
 
@@ -38,7 +39,8 @@ def test_site_template_goes_and_shared_article_text_stays(spark):
     assert [rows[i] for i in range(20, 24)] == ["", "", "plain < text", ""]
 
 
-def test_vector_links_match_all_pairs(spark):
+@pytest.mark.parametrize("shard_parts", [vector_links.SHARD_PARTS, 1000])  # 6 and 12 shards
+def test_vector_links_match_all_pairs(spark, shard_parts):
     random = np.random.default_rng(5)
     centres = random.normal(size=(60, 16))
     vectors = np.repeat(centres, 12, axis=0) + random.normal(size=(720, 16)) * np.repeat(random.uniform(0, .4, 60), 12)[:, None]
@@ -46,7 +48,7 @@ def test_vector_links_match_all_pairs(spark):
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0], [2.0, 4.0]]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000 + i, v) for i, v in enumerate(odd)]
     found = {r.vec_id: r for r in vector_links.link_vectors(
-        spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()}
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), shard_parts=shard_parts).collect()}
     unit = vector_links.unit_rows(vectors.astype(float))
     linked = unit @ unit.T >= 0.95
     assert len(found) == len(rows)
