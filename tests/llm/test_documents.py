@@ -84,6 +84,17 @@ def test_class_model_base_score_and_held_out_gain(spark, monkeypatch, looked_up)
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+@pytest.mark.parametrize("looked_up", [30, 1 << 19])
+def test_words_behind_the_clustered_ones_learn_their_class(spark, monkeypatch, looked_up):
+    monkeypatch.setattr(class_model, "LOOKED_UP_WORDS", looked_up)
+    monkeypatch.setattr(class_model, "CLUSTERED_WORDS", 20)
+    # Words of two kinds take turns, so knowing a word's kind halves the choice for the next one.
+    texts = [" ".join(f"{'ab'[i % 2]}{RND.randrange(60)}x" for i in range(100)) for _ in range(300)]
+    rows = class_model.score_texts(table(spark, texts), F.col("doc_id") % 4 != 0, ["doc_id"]).collect()
+    held_out = [r for r in rows if r.doc_id % 4 == 0]
+    assert sum(r.score - r.base_score for r in held_out) > 0.2 * sum(r.n_tokens for r in held_out)
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = list(ODD)
     for _ in range(12):
