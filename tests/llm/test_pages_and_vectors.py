@@ -26,6 +26,16 @@ def test_rules_and_templates(spark):
     assert found["http://c.com/de/3"][3] == found["http://c.com/new/3"][3] == "block"
 
 
+def test_hosts_without_labels_learn_from_like_branches_elsewhere(spark):
+    urls = [f"http://h{h}.example.org/{kind}/{i}" for h in range(12) for kind in ("es", "fr") for i in range(5)]
+    # This kind is blocked on some hosts and allowed on others, so it says nothing about a new host.
+    urls += [f"http://h{h}.{name}/de/{i}" for h in range(12) for name in ("com", "example.org") for i in range(5)]
+    new = {f"http://new.net/{kind}/1": verdict for kind, verdict in (("es", "block"), ("fr", "allow"), ("de", "allow"))}
+    rows = url_rules.judge_urls(spark.createDataFrame([(u,) for u in [*urls, *new]], "url string"), url_rules.RULES,
+                                ["url"]).collect()
+    assert {r.url: r.verdict for r in rows if r.url in new} == new
+
+
 def test_site_template_goes_and_shared_article_text_stays(spark):
     frame = "<div><p>Our shop is open daily.</p></div>"
     pages = [(i, "http://s.net/x", f"<body>{frame}<section><p>Story {i} &amp;\n more<br>text</p></section>") for i in range(9)]

@@ -2,9 +2,12 @@
 
 The path of a URL is a way through a tree of segments below its host. Segments that vary
 from page to page are generalised to a wildcard, so pages of one kind share a template.
-Pages that a rule judges are the labels. Sibling templates with a similar share of blocked
-labels are merged, and a template is rejected when its smoothed share is high. Everything
-is a column expression, and only template counts are shuffled besides the URLs' own rows.
+Pages that a rule judges are the labels. A template with few or no labels takes evidence
+from the rest of its host and from branches with the same segments on other hosts. Sibling
+templates with a similar share of blocked labels are merged, and a template is rejected
+when its share is so high that evidence of this kind is right about labelled templates.
+Everything is a column expression, and only template counts are shuffled besides the URLs'
+own rows.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
+
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
          "com/de/": "block"}
 
@@ -21,8 +26,11 @@ TREE_DEPTH = 3
 # A level is variable when it has many values and few pages for each.
 LEAST_VALUES, MOST_PAGES_A_VALUE = 20, 3.0
 PRIOR_PAGES = 10.0
+PRIOR_HOSTS = 2.0
 MERGE_BANDS = 4
-REJECT_SHARE = 0.7
+# Of the labelled pages at or above the share that rejects, this part is blocked.
+LEAST_PURITY = 0.95
+SHARE_STEPS = 50
 
 
 def host_of(url: Column) -> Column:
@@ -45,6 +53,41 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*cases, F.lit(None).cast("string"))
 
 
+def borrowed_shares(templates: DataFrame, levels: list[str]) -> DataFrame:
+    """Add ``borrowed``, the blocked share that all labels but a template's own suggest for it.
+
+    It starts from the other templates of the host. Branches with the same first segment on
+    other hosts, then those with all segments alike, outweigh that; each host counts once.
+    """
+    hosts = templates.groupBy("host").agg(F.sum("labelled").alias("_labelled"), F.sum("bad").alias("_bad"))
+    found = templates.join(hosts, "host").withColumn(
+        "borrowed", (F.col("_bad") - F.col("bad")) / (F.col("_labelled") - F.col("labelled") + PRIOR_PAGES))
+    found = found.drop("_labelled", "_bad")
+    for same in (levels[:1], levels):
+        branches = templates.where("labelled > 0").groupBy("host", *same).agg(
+            (F.sum("bad") / F.sum("labelled")).alias("_own"))
+        alike = branches.groupBy(*same).agg(F.count("_own").alias("_hosts"), F.sum("_own").alias("_shares"))
+        others = F.coalesce("_hosts", F.lit(0)) - F.col("_own").isNotNull().cast("int")
+        shares = F.coalesce("_shares", F.lit(0.0)) - F.coalesce("_own", F.lit(0.0))
+        found = (found.join(branches, ["host", *same], "left").join(alike, same, "left")
+                 .withColumn("borrowed", (shares + PRIOR_HOSTS * F.col("borrowed")) / (others + PRIOR_HOSTS))
+                 .drop("_own", "_hosts", "_shares"))
+    return found
+
+
+def rejecting_share(templates: DataFrame) -> float:
+    """The lowest borrowed share, from a half up, above which labelled pages are nearly all blocked."""
+    step = F.floor(F.col("borrowed") * SHARE_STEPS).alias("step")
+    steps = (templates.where("labelled > 0").groupBy(step)
+             .agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).where(F.col("step") >= SHARE_STEPS // 2))
+    lowest, labelled, bad = SHARE_STEPS // 2, 0, 0
+    for row in sorted(steps.collect(), reverse=True):
+        labelled, bad = labelled + row.labelled, bad + row.bad
+        if bad < LEAST_PURITY * labelled:
+            lowest = max(lowest, row.step + 1)
+    return lowest / SHARE_STEPS
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str], keep: list[str], url_col: str = "url") -> DataFrame:
     """Return the ``keep`` columns with ``host, path, rule, verdict, template, blocked_share``.
 
@@ -78,24 +121,23 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], keep: list[str], url_col
         tree = tree.join(varied, above).withColumn(
             wild[i], F.when(F.col("_varied") & (F.col(f"s{i}") != ""), "*").otherwise(F.col(f"s{i}"))).drop("_varied")
 
-    # Each level smooths its own share with that of the level above it.
-    sums = lambda keys: tree.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-    smooth = lambda above: (F.col("bad") + PRIOR_PAGES * above) / (F.col("labelled") + PRIOR_PAGES)
-    hosts = sums(["host"]).select("host", smooth(F.lit(0.0)).alias("host_share"))
-    templates = (sums(["host", *wild]).join(hosts, "host")
-                 .withColumn("own_share", smooth(F.col("host_share")))
-                 .withColumn("band", F.floor(F.col("own_share") * MERGE_BANDS)))
+    tree = materialize(tree)
+    templates = materialize(borrowed_shares(
+        tree.groupBy("host", *wild).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")), wild))
+    reject = rejecting_share(templates)
+    smooth = (F.col("bad") + PRIOR_PAGES * F.col("borrowed")) / (F.col("labelled") + PRIOR_PAGES)
+    templates = templates.withColumn("band", F.floor(smooth * MERGE_BANDS))
     # Siblings in one band are too alike to be told apart: they share their labels.
     siblings = ["host", *wild[:-1], "band"]
     merged = templates.groupBy(*siblings).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"),
-                                              F.first("host_share").alias("host_share"))
-    shares = merged.select(*siblings, smooth(F.col("host_share")).alias("blocked_share"))
+                                              F.avg("borrowed").alias("borrowed"))
+    shares = merged.select(*siblings, smooth.alias("blocked_share"))
     template = F.regexp_replace(F.concat_ws("/", "host", *wild), "/+$", "")
     judged = (tree.select("host", *raw, *wild).join(templates.select("host", *wild, "band"), ["host", *wild])
               .join(shares, siblings).select("host", *raw, template.alias("template"), "blocked_share"))
 
     by_rule = reduce(lambda rest, r: F.when(F.col("rule") == r, F.lit(rules[r])).otherwise(rest), rules,
-                     F.when(F.col("blocked_share") >= REJECT_SHARE, "block").otherwise("allow"))
+                     F.when(F.col("blocked_share") >= reject, "block").otherwise("allow"))
     return shaped.join(judged, ["host", *raw], "left").select(
         *keep, "host", "path", "rule", by_rule.alias("verdict"), "template", "blocked_share")
 
