@@ -49,6 +49,16 @@ def test_site_template_goes_and_shared_article_text_stays(spark):
     assert [rows[i] for i in range(20, 24)] == ["", "", "plain < text", ""]
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div class='content has-sidebar'><article><p>Story</article></div>", "Story"),
+    ("<div class='layout no-nav'><p>Story</div><div class='nav-bar'>Home</div>", "Story"),
+    ("<form><div id=widget-page><main><p>Story<div class=comments><article>Hi</article></div></main></div></form>", "Story"),
+    ("<p>A long story</p><div id=comments><article>Hi</article></div><aside><article>Other</article></aside>", "A long story"),
+    ("<article>Story</article><div class=related><article>A longer other story</article></div>", "Story")])
+def test_frames_named_after_side_parts_keep_the_article(page, text):
+    assert [block["text"] for block in page_text.blocks_of(page)] == [text]
+
+
 @pytest.mark.parametrize("shard_parts", [vector_links.SHARD_PARTS, 1000])  # 6 and 12 shards
 def test_vector_links_match_all_pairs(spark, shard_parts):
     random = np.random.default_rng(5)

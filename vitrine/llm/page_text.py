@@ -32,8 +32,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var",
           "wbr"}
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "th", "tr", "blockquote", "pre", "dd", "dt"}
-# Words in a class, id or role that name a part other than the article.
-SIDE_PARTS = re.compile(r"(?i)(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|"
+# A class, id or role that is such a word, or starts with it, names a part other than the article.
+SIDE_PARTS = re.compile(r"(?i)(?:^|\s)(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|"
                         r"nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|widget)"
                         r"(?:$|[\s_-])")
 
@@ -46,16 +46,17 @@ class Element(NamedTuple):
     start: int  # first of its parts
     first_block: int
     dropped: bool
-    article: bool
+    closed: bool  # dropped for sure, with any article in it
+    article: int  # 2 in the page's article, 1 in an article below an element that is named like a side part
 
 
 def blocks_of(page: str) -> list[dict]:
     """Text blocks in page order, each with the hashes of the subtrees that could be a template."""
     parts: list[str] = []  # tags with their names, and texts, for the hashes
     blocks: list[dict] = []
-    inside: list[bool] = []  # whether a block lies in an article
+    inside: list[int] = []  # whether a block lies in an article, as in Element
     text: list[str] = []
-    stack: list[Element] = [Element("", 0, 0, False, False)]
+    stack: list[Element] = [Element("", 0, 0, False, False, 0)]
 
     def end_block() -> None:
         words = " ".join(html.unescape("".join(text)).split())
@@ -100,11 +101,15 @@ def blocks_of(page: str) -> list[dict]:
             close()
         names = " ".join(name.strip("\"'") for name in _NAMES.findall(attributes)) if attributes else ""
         above = stack[-1]
-        article = above.article or tag in ("article", "main")
-        dropped = (above.dropped or tag in NO_CONTENT or tag == "header" and not article
-                   or bool(names) and tag not in ("html", "body", "article", "main") and bool(SIDE_PARTS.search(names)))
+        starts = tag in ("article", "main") and not above.article
+        closed = above.closed or tag in NO_CONTENT - {"form"} or tag == "header" and not above.article
+        article = above.article or starts and (1 if above.dropped and tag == "article" else 2)
+        # A form or a side part's name may belong to a frame around the whole page, its article included.
+        dropped = closed or not starts and (
+            above.dropped or tag == "form"
+            or bool(names) and tag not in ("html", "body", "article", "main") and bool(SIDE_PARTS.search(names)))
         parts.append(f"<{tag} {names}>")
-        stack.append(Element(tag, len(parts) - 1, len(blocks), dropped, article))
+        stack.append(Element(tag, len(parts) - 1, len(blocks), dropped, closed, article))
         if tag in RAW_TEXT:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -112,7 +117,10 @@ def blocks_of(page: str) -> list[dict]:
     end_block()
     while len(stack) > 1:
         close()
-    return [block for block, kept in zip(blocks, inside) if kept] if any(inside) else blocks
+    # Comments and teasers can be articles too; without a certain one, the longer text is the page's.
+    length = [sum(len(block["text"]) for block, kind in zip(blocks, inside) if kind == k) for k in range(3)]
+    main = 2 if length[2] else int(length[1] > length[0])
+    return [block for block, kind in zip(blocks, inside) if kind == main]
 
 
 def extract_text(pages: DataFrame, keep: list[str], url_col: str = "url", html_col: str = "html") -> DataFrame:
