@@ -49,6 +49,16 @@ def test_site_template_goes_and_shared_article_text_stays(spark):
     assert [rows[i] for i in range(20, 24)] == ["", "", "plain < text", ""]
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    frame = "<div><p>Our shop is open daily.</p></div>"
+    pages = [(i, "http://s.net/x", f"<article><div><p>Story {i}</p></div>{frame}</article>") for i in range(20)]
+    copy = f"<article><div><p>Same story</p><ul><li>Same list</ul></div>{frame}</article>"
+    pages += [(i, "http://s.net/y", copy) for i in range(20, 60)]
+    rows = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(pages, "page_id bigint, url string, html string"), ["page_id"]).collect()}
+    assert rows == {i: f"Story {i}" if i < 20 else "Same story\n\nSame list" for i in range(60)}
+
+
 @pytest.mark.parametrize(("page", "text"), [
     ("<div class='content has-sidebar'><article><p>Story</article></div>", "Story"),
     ("<div class='layout no-nav'><p>Story</div><div class='nav-bar'>Home</div>", "Story"),
@@ -56,7 +66,7 @@ def test_site_template_goes_and_shared_article_text_stays(spark):
     ("<p>A long story</p><div id=comments><article>Hi</article></div><aside><article>Other</article></aside>", "A long story"),
     ("<article>Story</article><div class=related><article>A longer other story</article></div>", "Story")])
 def test_frames_named_after_side_parts_keep_the_article(page, text):
-    assert [block["text"] for block in page_text.blocks_of(page)] == [text]
+    assert [block["text"] for block in page_text.blocks_of(page)[0]] == [text]
 
 
 @pytest.mark.parametrize("shard_parts", [vector_links.SHARD_PARTS, 1000])  # 6 and 12 shards

@@ -1,9 +1,9 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
 A page is read into blocks of text. Each block knows the elements around it by a hash of
-their subtree: tags, classes and text. The hashes are counted per host. A subtree that
-recurs on many pages of a host belongs to the site's template and goes with all its
-blocks. Elements whose tag or class names a menu, an advert and the like go at once, as
+their subtree: tags, classes and text. The hashes are counted per host, once for each
+different text around them, so copies of a page count as one. A subtree that recurs around
+many texts of a host belongs to the site's template and goes with all its blocks. Elements whose tag or class names a menu, an advert and the like go at once, as
 do those outside the article of a page that marks one; paragraphs of the article itself
 are never hashed, so text that several articles share stays.
 """
@@ -22,7 +22,7 @@ from vitrine.llm.batches import map_texts
 from vitrine.llm.url_rules import host_of
 from vitrine.session import materialize
 
-# A template subtree is on this many pages of its host, and on this share of them.
+# A template subtree is on this many different pages of its host, and on this share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.1
 
 RAW_TEXT = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"}
@@ -50,11 +50,15 @@ class Element(NamedTuple):
     article: int  # 2 in the page's article, 1 in an article below an element that is named like a side part
 
 
-def blocks_of(page: str) -> list[dict]:
-    """Text blocks in page order, each with the hashes of the subtrees that could be a template."""
+def blocks_of(page: str) -> tuple[list[dict], list[dict], int]:
+    """Text blocks in page order, the subtrees that could be a template, and a hash of the whole text.
+
+    Each block has the hashes of the subtrees around it, each subtree a hash of the text outside it.
+    """
     parts: list[str] = []  # tags with their names, and texts, for the hashes
     blocks: list[dict] = []
     inside: list[int] = []  # whether a block lies in an article, as in Element
+    subtrees: list[tuple[int, int, int]] = []  # hash, first block and the block behind the last
     text: list[str] = []
     stack: list[Element] = [Element("", 0, 0, False, False, 0)]
 
@@ -71,6 +75,7 @@ def blocks_of(page: str) -> list[dict]:
             key = xxhash.xxh64_intdigest("\0".join(parts[element.start:])) - (1 << 63)
             for block in blocks[element.first_block:]:
                 block["within"].append(key)
+            subtrees.append((key, element.first_block, len(blocks)))
 
     at = 0
     while at < len(page):
@@ -120,7 +125,14 @@ def blocks_of(page: str) -> list[dict]:
     # Comments and teasers can be articles too; without a certain one, the longer text is the page's.
     length = [sum(len(block["text"]) for block, kind in zip(blocks, inside) if kind == k) for k in range(3)]
     main = 2 if length[2] else int(length[1] > length[0])
-    return [block for block, kind in zip(blocks, inside) if kind == main]
+    # Hashes of blocks add up, so the text outside a subtree is the whole less its own.
+    sums = [0]
+    for block, kind in zip(blocks, inside):
+        sums.append(sums[-1] + (xxhash.xxh64_intdigest(block["text"]) if kind == main else 0))
+    signed = lambda total: total % (1 << 64) - (1 << 63)
+    return ([block for block, kind in zip(blocks, inside) if kind == main],
+            [{"key": key, "around": signed(sums[-1] - sums[end] + sums[first])} for key, first, end in subtrees
+             if sums[end] != sums[first]], signed(sums[-1]))
 
 
 def extract_text(pages: DataFrame, keep: list[str], url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -130,23 +142,25 @@ def extract_text(pages: DataFrame, keep: list[str], url_col: str = "url", html_c
     blocks are joined by an empty line. A page without text, or NULL, has an empty text.
     Pages without a host are counted as one site. Each input row gives one row.
     """
-    source = pages.withColumns({"_host": host_of(F.col(url_col)), "_page": F.monotonically_increasing_id()})
+    source = pages.withColumn("_host", host_of(F.col(url_col)))
     kept = [c for c in keep if c.lower() not in ("text", "n_chars")]
-    read = materialize(map_texts(source, html_col, [*kept, "_host", "_page"],
-                                 "_blocks array<struct<text: string, within: array<bigint>>>",
-                                 lambda: lambda texts: [[blocks_of(text) for text in texts]]))
-    subtrees = read.select("_host", "_page", F.explode(F.array_distinct(F.flatten("_blocks.within"))).alias("_subtree"))
-    hosts = read.groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
+    read = materialize(map_texts(source, html_col, [*kept, "_host"],
+                                 "_blocks array<struct<text: string, within: array<bigint>>>, "
+                                 "_subtrees array<struct<key: bigint, around: bigint>>, _whole bigint",
+                                 lambda: lambda texts: list(zip(*map(blocks_of, texts))) or [[]] * 3))
+    subtrees = (read.select("_host", F.explode("_subtrees").alias("_s"))
+                .select("_host", F.col("_s.key").alias("_subtree"), F.col("_s.around").alias("_around")).distinct())
+    hosts = read.select("_host", "_whole").distinct().groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
     template = (subtrees.groupBy("_host", "_subtree").agg(F.count(F.lit(1)).alias("_found"))
                 .where(F.col("_found") >= LEAST_PAGES).join(hosts, "_host")
                 .where(F.col("_found") >= LEAST_SHARE * F.col("_pages")).select("_host", "_subtree"))
-    # A page has few elements, so its own list is short.
-    removed = (subtrees.join(template, ["_host", "_subtree"]).groupBy("_page")
-               .agg(F.collect_set("_subtree").alias("_removed")))
+    # Each is on a share of the pages, so a host has few. Written first, the table has a known size, and
+    # the texts are not shuffled to join it while it is small.
+    removed = materialize(template.groupBy("_host").agg(F.collect_list("_subtree").alias("_removed")))
     own = F.filter("_blocks", lambda b: ~F.arrays_overlap(b["within"], F.col("_removed")))
     blocks = F.when(F.col("_removed").isNull(), F.col("_blocks")).otherwise(own)
     text = F.array_join(F.transform(blocks, lambda b: b["text"]), "\n\n")
-    return (read.join(removed, "_page", "left").select(*kept, text.alias("text"))
+    return (read.join(removed, "_host", "left").select(*kept, text.alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("bigint")))
 
 
