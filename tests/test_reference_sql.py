@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, data_dir, duck
-from vitrine.operators import baseline, customers, drivers, facts, features, finance, segments, signals
+from vitrine.operators import baseline, bundles, customers, drivers, facts, features, finance, promotions, segments
+from vitrine.operators import signals, stock, survival
 from vitrine.plans import queries
 
 # Forecasts rounded to cents may differ by one cent where a value sits on a rounding tie.
@@ -84,6 +85,11 @@ CASES = [
     ("baseline_backtest", baseline.BASELINE_BACKTEST_SQL),
     ("forecast_metrics", baseline.FORECAST_METRICS_SQL),
     ("notable_dates", baseline.NOTABLE_DATES_SQL),
+    ("promotion_results", promotions.PROMOTION_RESULTS_SQL),
+    ("promotion_uplift", promotions.PROMOTION_UPLIFT_SQL),
+    ("bundle_candidates", bundles.BUNDLE_CANDIDATES_SQL),
+    ("stock_at_sale", stock.STOCK_AT_SALE_SQL),
+    ("customer_survival", survival.CUSTOMER_SURVIVAL_SQL),
 ]
 
 

@@ -258,8 +258,7 @@ def pareto_checkpoints(pareto: DataFrame, targets: list[float] = PARETO_TARGETS)
 
 def top_customers(pareto: DataFrame, k: int = 30) -> DataFrame:
     """The ``k`` most profitable High-tier customers (a top-k report)."""
-    return pareto.where(F.col("rank") <= k).select("customer_id", "gender", "age_group", "profit", "rank",
-                                                   "cum_profit_share")
+    return pareto.where(F.col("rank") <= k)
 
 
 def group_year_pivot(group_summary: DataFrame, years: list[int] | None = None) -> DataFrame:
@@ -496,7 +495,7 @@ FROM r LEFT JOIN pareto p ON p.rank = r.target_rank
 """
 
 TOP_CUSTOMERS_SQL = _PARETO_CTE + """
-SELECT customer_id, gender, age_group, profit, rank, cum_profit_share FROM pareto WHERE rank <= 30
+SELECT * FROM pareto WHERE rank <= 30
 """
 
 RETENTION_OPPORTUNITY_SQL = _PANEL_CTE + """,

@@ -123,26 +123,24 @@ def feature_names(signal_names: list[str]) -> list[str]:
     """The model's features in order: calendar, Fourier, sales profiles, signal profiles, target history."""
     names = CALENDAR_COLUMNS + FOURIER_COLUMNS + SALES_PROFILE_COLUMNS
     names += [f"md_{s}" for s in signal_names] + [f"mwd_{s}" for s in signal_names]
-    for t in TARGETS:
-        names += [f"{t}_lag_{k}" for k in LAGS]
-        names += [f"{t}_roll_mean_{n}" for n in ROLL_WINDOWS]
-        names += [f"{t}_roll_std_{n}" for n in ROLL_WINDOWS]
-    return names + MARGIN_FEATURES
+    return names + LAG_FEATURES + ROLL_FEATURES + MARGIN_FEATURES
 
 
-def model_frame_wide(spine: DataFrame, series: DataFrame, sales_prof: DataFrame, signal_prof: DataFrame,
-                     signal_names: list[str]) -> DataFrame:
-    """One row per spine date and series: targets plus every feature as its own column.
+def date_features(spine: DataFrame, series: DataFrame) -> DataFrame:
+    """One row per spine date and series: the targets and every feature that no profile is needed for.
 
-    Targets are NULL on requested dates outside history, and so are the lags that reach
-    them. Profile slots missing from a profile give NULL.
+    Targets are NULL on requested dates outside history, and so are the lags that reach them.
     """
-    # The lag and rolling windows run on the narrow target rows, before the profile columns
-    # are joined, so each window buffer holds a few columns rather than the whole feature row.
     targets = spine.select("series_id", "date").join(series.select("series_id", "date", "revenue", "cogs"),
                                                      ["series_id", "date"], "left")
-    frame = history_features(targets)
-    frame = frame.select("*", *calendar_columns(), *fourier_columns())
+    return history_features(targets).select("*", *calendar_columns(), *fourier_columns())
+
+
+def model_frame_wide(dated: DataFrame, sales_prof: DataFrame, signal_prof: DataFrame, signal_names: list[str]) -> DataFrame:
+    """``date_features`` with the calendar profiles joined: every feature as its own column.
+
+    Profile slots missing from a profile give NULL.
+    """
     sp = sales_prof
     md_sales = sp.where(F.col("profile") == "md").select(
         "series_id", "month", F.col("slot").alias("day"),
@@ -154,7 +152,7 @@ def model_frame_wide(spine: DataFrame, series: DataFrame, sales_prof: DataFrame,
         "month", F.col("slot").alias("day"), *[F.col(s).alias(f"md_{s}") for s in signal_names])
     mwd_sig = signal_prof.where(F.col("profile") == "mwd").select(
         "month", F.col("slot").alias("dow"), *[F.col(s).alias(f"mwd_{s}") for s in signal_names])
-    frame = (frame.join(md_sales, ["series_id", "month", "day"], "left")
+    frame = (dated.join(md_sales, ["series_id", "month", "day"], "left")
              .join(mwd_sales, ["series_id", "month", "dow"], "left")
              .join(F.broadcast(md_sig), ["month", "day"], "left")
              .join(F.broadcast(mwd_sig), ["month", "dow"], "left"))

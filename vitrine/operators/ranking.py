@@ -71,8 +71,10 @@ def exact_percentiles(df: DataFrame, value_col: str, quantiles: list[tuple[str,
     wanted = spark.createDataFrame([(name, float(q)) for name, q in quantiles], "metric string, q double")
     position = F.col("q") * (F.col("n") - 1)
     positions = wanted.crossJoin(ranked.agg(F.max("upto").alias("n"))).select("metric", position.alias("at"))
-    # Few quantiles meet the distinct values; only the two neighbours of each are kept.
-    found = positions.join(ranked, F.col("upto") > F.floor("at"), "left").groupBy("metric", "at").agg(
+    # The few positions are sent to the values, of which the two neighbours of each are kept.
+    found = ranked.join(F.broadcast(positions), F.col("upto") > F.floor("at")).groupBy("metric", "at").agg(
         F.min("v").alias("low"), F.min(F.when(F.col("upto") > F.ceil("at"), F.col("v"))).alias("high"))
     share = F.col("at") - F.floor("at")
-    return found.select("metric", (F.col("low") + (F.col("high") - F.col("low")) * share).alias("value"))
+    values = found.select("metric", (F.col("low") + (F.col("high") - F.col("low")) * share).alias("value"))
+    # Without values there are no neighbours, but each quantile still has its row.
+    return wanted.select("metric").join(values, "metric", "left")

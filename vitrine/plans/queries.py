@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import baseline, customers, drivers, explain, facts, features, finance, ridge, segments
-from vitrine.operators import signals
+from vitrine.operators import baseline, bundles, customers, drivers, explain, facts, features, finance, promotions
+from vitrine.operators import ridge, segments, signals, stock, survival
 from vitrine.plans.shop import ShopJob
 from vitrine.session import materialize
 from vitrine.sources import files
@@ -474,6 +474,33 @@ def driver_summary(spark, base_path):
     return _one_series(explain.driver_summary(_job(spark, base_path).explained))
 
 
+# -- promotions, baskets, stock and customer spells --------------------------------------
+
+def promotion_results(spark, base_path):
+    job = _job(spark, base_path)
+    return promotions.promotion_results(job.tables.promotions, job.fact)
+
+
+def promotion_uplift(spark, base_path):
+    job = _job(spark, base_path)
+    return promotions.promotion_uplift(job.tables.promotions, job.fact, job.calendar)
+
+
+def bundle_candidates(spark, base_path):
+    job = _job(spark, base_path)
+    return bundles.bundle_candidates(job.tables.order_lines, job.tables.products, job.thresholds)
+
+
+def stock_at_sale(spark, base_path):
+    t = _job(spark, base_path).tables
+    return stock.stock_at_sale(t.order_lines, t.shop_orders, t.inventory)
+
+
+def customer_survival(spark, base_path):
+    job = _job(spark, base_path)
+    return survival.customer_survival(job.panel, job.tables.customers)
+
+
 # -- sources -----------------------------------------------------------------------------
 
 def table_profile(spark, base_path):

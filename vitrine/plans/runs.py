@@ -1,4 +1,4 @@
-"""Whole jobs: the business report run, the seasonal baseline run and the feature forecast run.
+"""Whole jobs: reports, forecasts, churn scores, model choice, payment checks and CSV exports.
 
 Each job reads one folder of shop tables, writes its results as header CSV folders under
 an output folder (overwriting an earlier run), and returns a small summary DataFrame. The
@@ -12,10 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import baseline, customers, explain, facts, finance, segments, signals
+from vitrine.operators import baseline, churn, customers, explain, facts, finance, links, reconciliation, segments
+from vitrine.operators import signals
 from vitrine.plans.shop import ShopJob, output_root
 from vitrine.session import materialize, temporary_tables
 from vitrine.sources import csv_files, files
+from vitrine.sources.schemas import ONE_SIDE_KEYS, TABLE_NAMES
+from vitrine.sources.tables import ShopTables, read_table
 
 
 def _out(spark: SparkSession, job_name: str, out_dir: str | None) -> str:
@@ -130,3 +133,113 @@ def feature_forecast_run(spark: SparkSession, base_path: str, out_dir: str | Non
         csv_files.write_csv(explained.drop("series_id", "rank"), f"{root}/explanations")
         csv_files.write_csv(explain.driver_summary(explained).drop("series_id"), f"{root}/driver_summary")
         return fc.drop("series_id")
+
+
+def churn_risk_run(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from past years which High-tier customers drop out and score those of the latest year.
+
+    Writes a holdout check, a model of all years but the last two applied to the year before the
+    latest, whose outcome is known. Returns each customer's probability and revenue at risk.
+    """
+    with temporary_tables(spark):
+        job = ShopJob(spark, base_path)
+        rows = job.churn_rows
+        latest = rows.agg(F.max("year")).first()[0] or 0
+        csv_files.write_csv(churn.churn_holdout(rows, latest - 1), f"{_out(spark, 'churn_risk_run', out_dir)}/holdout")
+        return materialize(churn.churn_scores(rows, latest), lasting=True)
+
+
+DEFAULT_CUTOFFS = (dt.date(2019, 12, 31), dt.date(2020, 12, 31), dt.date(2021, 12, 31))
+
+
+def forecast_model_comparison(spark: SparkSession, base_path: str, out_dir: str | None = None,
+                              cutoffs: tuple[dt.date, ...] = DEFAULT_CUTOFFS) -> DataFrame:
+    """Forecast the year after each cutoff with the ridge model and the seasonal baseline, and score both.
+
+    Returns and writes the errors per cutoff, target and model, the better one marked.
+    """
+    with temporary_tables(spark):
+        scores = materialize(ShopJob(spark, base_path).model_comparison(list(cutoffs)).drop("series_id"), lasting=True)
+        csv_files.write_csv(scores, f"{_out(spark, 'forecast_model_comparison', out_dir)}/scores", single_file=True)
+        return scores
+
+
+def payment_reconciliation_run(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
+    """Compare what each order was billed, paid and refunded.
+
+    Writes the orders that are not settled, and orders and amounts per order month and status.
+    """
+    with temporary_tables(spark):
+        t = ShopTables(spark, base_path)
+        orders = materialize(reconciliation.reconcile_payments(t.shop_orders, t.order_lines, t.payments, t.order_returns),
+                             lasting=True)
+        root = _out(spark, "payment_reconciliation_run", out_dir)
+        csv_files.write_csv(orders.where(F.col("status") != reconciliation.SETTLED), f"{root}/open_orders")
+        csv_files.write_csv(reconciliation.monthly_status(orders), f"{root}/monthly_status")
+        return orders.drop("order_date")
+
+
+def csv_intake_run(spark: SparkSession, export_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load CSV exports of all shop tables, keep them as typed tables, and report what links to nothing.
+
+    Columns are found by header name; a missing one stops the job. The tables are written as
+    Parquet under ``tables``, where the other jobs can read them, and the report beside it.
+    """
+    root = _out(spark, "csv_intake_run", out_dir)
+    for name in TABLE_NAMES:
+        read_table(spark, export_path, name, "csv").write.mode("overwrite").parquet(f"{root}/tables/{name}.parquet")
+    with temporary_tables(spark):
+        report = materialize(links.link_report(ShopTables(spark, f"{root}/tables")), lasting=True)
+        csv_files.write_csv(report, f"{root}/links", single_file=True)
+        return report
+
+
+ANALYSIS_TABLES = ("shop_orders", "order_lines", "products", "payments", "inventory", "customers")
+# The amount of each analysis table that is summed as a check.
+CONTROL_COLUMNS = {
+    "financial_summary": "gross_revenue", "annual_summary": "gross_revenue", "sales_fact": "gross_revenue",
+    "financial_long_extract": "amount", "profit_segment_summary": "profit", "customer_pareto": "profit",
+    "price_thresholds": "value", "pareto_checkpoints": "cum_profit_share", "order_mix_by_bucket": "net_revenue",
+    "order_mix_by_product": "net_revenue", "revenue_change_drivers": "high_revenue", "customer_lifecycle": "high_revenue",
+    "cash_in_schedule": "cash_in", "inventory_cash_out": "cash_out"}
+
+
+def analysis_tables(job: ShopJob) -> dict[str, DataFrame]:
+    """The analysis tables by name, the shared steps behind them written once."""
+    t = job.tables
+    for step in ("tiered", "financial_summary", "panel", "kpis", "segment_summary", "pareto"):
+        job.__dict__[step] = materialize(getattr(job, step))
+    return {
+        "financial_summary": job.financial_summary, "annual_summary": job.annual_summary,
+        "sales_fact": job.fact.select(*facts.SALES_FACT_COLUMNS),
+        "financial_long_extract": finance.financial_long_extract(job.financial_summary),
+        "profit_segment_summary": job.segment_summary, "customer_pareto": job.pareto, "price_thresholds": job.thresholds,
+        "pareto_checkpoints": customers.pareto_checkpoints(job.pareto),
+        "order_mix_by_bucket": customers.order_mix_by_bucket(job.hc_lines),
+        "order_mix_by_product": customers.order_mix_by_product(job.hc_lines),
+        "revenue_change_drivers": customers.revenue_change_drivers(job.kpis),
+        "customer_lifecycle": job.panel.select(*customers.PANEL_COLUMNS),
+        "cash_in_schedule": finance.cash_in_schedule(t.payments, t.shop_orders),
+        "inventory_cash_out": finance.inventory_cash_out(t.inventory, t.products),
+        "segment_year_pivot": segments.segment_year_pivot(job.segment_summary),
+        "group_year_pivot": customers.group_year_pivot(
+            customers.high_value_group_summary(job.panel, positive_years_only=False)),
+        "kpi_matrix": customers.kpi_matrix(job.kpis)}
+
+
+def analysis_export_run(spark: SparkSession, export_path: str, out_dir: str | None = None) -> DataFrame:
+    """From CSV exports of six shop tables to every analysis table and three year pivots, as CSV.
+
+    Repeated one-side keys stop the job. Returns, for each table but the pivots, the rows and the
+    sum of its control column as read back from the files.
+    """
+    with temporary_tables(spark):
+        job = ShopJob(spark, export_path, file_format="csv")
+        job.tables.load(ANALYSIS_TABLES)
+        keys = [key for key in ONE_SIDE_KEYS if key[0] in ANALYSIS_TABLES]
+        facts.assert_unique_keys(facts.key_uniqueness_check(job.tables, keys))
+        root = _out(spark, "analysis_export_run", out_dir)
+        files.export_reports(spark, analysis_tables(job), root)
+        totals = [(name, *csv_files.read_csv_text(spark, f"{root}/{name}").agg(
+            F.count(F.lit(1)), F.sum(F.col(column).cast("double"))).first()) for name, column in CONTROL_COLUMNS.items()]
+        return spark.createDataFrame(totals, "report string, rows bigint, control_total double")

@@ -10,12 +10,13 @@ lineage is cut and a lost executor recomputes only from there.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import baseline, customers, drivers, explain, facts, features, finance, forecast, ridge
+from vitrine.operators import backtests, baseline, churn, customers, drivers, explain, facts, features, finance
+from vitrine.operators import forecast, ridge
 from vitrine.operators import segments, signals
 from vitrine.session import ensure_checkpoint_dir, materialize
 from vitrine.sources.tables import ShopTables
@@ -118,6 +119,11 @@ class ShopJob:
     def customer_metrics(self) -> DataFrame:
         return drivers.customer_year_metrics(self.experience)
 
+    @cached_property
+    def churn_rows(self) -> DataFrame:
+        """Active customer-years with their features, read at every step of the churn model's fit."""
+        return materialize(churn.churn_rows(self.panel, self.customer_metrics))
+
     @cached_property
     def new_orders(self) -> DataFrame:
         return drivers.new_customer_orders(self.tables.shop_orders, self.panel)
@@ -190,13 +196,20 @@ class ShopJob:
     def signal_profiles(self, cutoff: dt.date | None = None) -> DataFrame:
         return signals.calendar_profiles(self.signal_wide, self.signal_names, cutoff)
 
+    @cached_property
+    def dated_features(self) -> DataFrame:
+        """Lags, rolling statistics and calendar parts. No cutoff changes them, so all frames share them."""
+        return materialize(features.date_features(self.spine, self.series))
+
+    def wide_frame(self, cutoff: dt.date | None = None) -> DataFrame:
+        return features.model_frame_wide(self.dated_features, self.sales_profiles(cutoff), self.signal_profiles(cutoff),
+                                         self.signal_names)
+
     def frame(self, cutoff: dt.date | None = None) -> DataFrame:
         """The wide model frame with profiles up to ``cutoff``, kept in the checkpoint folder."""
         key = ("frame", cutoff)
         if key not in self.__dict__:
-            wide = features.model_frame_wide(self.spine, self.series, self.sales_profiles(cutoff),
-                                             self.signal_profiles(cutoff), self.signal_names)
-            self.__dict__[key] = materialize(wide)
+            self.__dict__[key] = materialize(self.wide_frame(cutoff))
         return self.__dict__[key]
 
     def training(self, train_end: dt.date | None = None, cutoff: dt.date | None = None) -> DataFrame:
@@ -234,23 +247,34 @@ class ShopJob:
         contrib = ridge.contributions(rows, self.model(), self.feature_names)
         return explain.explain_dates(contrib, self.model(), dates, self.feature_labels)
 
+    def ridge_backtests(self, cutoffs: list[dt.date]) -> DataFrame:
+        """``series_id, cutoff, target, date, forecast`` of the next year of history after each cutoff.
+
+        Profiles, model and recursion know no target after the cutoff: those are blanked in
+        its frame. All cutoffs are fitted and forecast side by side, as series of their own.
+        """
+        targets = [F.when(F.col("date") <= F.col("cutoff"), F.col(t)).alias(t) for t in features.TARGETS]
+        frames = [backtests.per_cutoff(self.wide_frame(c).where(F.col("revenue").isNotNull()), [c])
+                  .where((F.col("date") <= F.col("cutoff")) | backtests.next_years())
+                  .select("series_id", "date", *targets, *self.feature_names) for c in cutoffs]
+        joint = materialize(reduce(DataFrame.unionByName, frames))
+        model = ridge.ridge_fit(features.training_rows(joint, self.feature_names), self.feature_names, self.alpha)
+        found = forecast.recursive_forecast(joint, model, self.feature_names)
+        return backtests.split_series(forecast.forecast_long(found))
+
     def walk_forward(self, cutoffs: list[dt.date]) -> DataFrame:
-        """Per cutoff: profiles and model up to the cutoff, a recursive forecast of the next
-        year of history, and its errors against the actuals."""
-        parts = []
-        for cutoff in cutoffs:
-            frame = self.frame(cutoff)
-            model = self.model(cutoff, cutoff)
-            horizon = F.add_months(F.lit(cutoff), 12)
-            hist = frame.where(F.col("revenue").isNotNull() & (F.col("date") <= horizon))
-            fc = forecast.recursive_forecast(hist, model, self.feature_names, train_end=cutoff)
-            actual = baseline.long_targets(self.series.where((F.col("date") > F.lit(cutoff)) & (F.col("date") <= horizon)))
-            scored = baseline.forecast_metrics(actual, forecast.forecast_long(fc))
-            parts.append(scored.withColumn("cutoff", F.lit(cutoff)))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select("series_id", "cutoff", "target", "mae", "rmse", "r2", "days")
+        """Per cutoff and target: the errors of the ridge forecast of the next year of history."""
+        keys = ["series_id", "cutoff", "target"]
+        predicted = self.ridge_backtests(cutoffs)
+        actual = baseline.long_targets(self.series).crossJoin(F.broadcast(
+            self.spark.createDataFrame([(c,) for c in cutoffs], "cutoff date")))
+        return baseline.forecast_metrics(actual, predicted, keys)
+
+    def model_comparison(self, cutoffs: list[dt.date]) -> DataFrame:
+        """The ridge model and the seasonal baseline on the same days after each cutoff."""
+        forecasts = {"ridge": materialize(self.ridge_backtests(cutoffs)),
+                     "seasonal": materialize(backtests.seasonal_backtests(self.series, cutoffs, self.years[0]))}
+        return backtests.compare_models(self.series, forecasts, cutoffs)
 
     # -- seasonal baseline ---------------------------------------------------------------
 

@@ -22,9 +22,25 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a value of the CSV files holds a line break.
+
+    Quotes come in pairs within a record. A line with an odd number of them is part of a record
+    that goes on in the next line.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A header CSV folder with every column as text."""
-    raw = spark.read.options(**CSV_OPTIONS, multiLine="true", mode="PERMISSIVE", emptyValue=_EMPTY).csv(path)
+    """A header CSV folder with every column as text.
+
+    Files are split among many tasks unless a value holds a line break; those files are read
+    by one task each.
+    """
+    multi_line = "true" if has_line_breaks(spark, path) else "false"
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=multi_line, mode="PERMISSIVE", emptyValue=_EMPTY).csv(path)
     return raw.select(*(F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns))
 
 

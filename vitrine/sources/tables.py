@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.session import materialize
 from vitrine.sources.csv_files import read_csv_lenient
 from vitrine.sources.schemas import SCHEMAS, TABLE_NAMES
 
@@ -71,6 +72,11 @@ class ShopTables:
             self._cache[name] = read_table(self.spark, self.base_path, name, self.file_format)
         return self._cache[name]
 
+    def load(self, names: tuple[str, ...]) -> None:
+        """Copy some tables to the checkpoint folder, so that each file is parsed once."""
+        for name in names:
+            self._cache[name] = materialize(self.table(name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
