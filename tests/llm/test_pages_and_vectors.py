@@ -88,3 +88,19 @@ def test_vector_links_match_all_pairs(spark, shard_parts):
         assert linked[i].sum() - 1 >= found[i].n_links and found[i].component_id <= i
         assert found[i].kept == (found[i].component_id == i)
     assert [found[1000 + i].n_links for i in range(7)] == [0, 0, 0, 0, 0, 1, 1]
+
+
+def test_search_finds_all_of_a_large_group():
+    random = np.random.default_rng(7)
+    # Groups of 40 close vectors, more than the beam holds, among lone ones.
+    vectors = np.repeat(random.normal(size=(60, 16)), 40, axis=0) + random.normal(size=(2400, 16)) * 0.05
+    vectors, keys = np.concatenate([vectors, random.normal(size=(600, 16))]), np.arange(3000)
+    shard = vector_links.Shard(keys, np.ones(3000, int), vectors)
+    answers = [a for i in range(0, 3000, 500) for a in shard.answer(keys[i:i + 500], vectors[i:i + 500])]
+    answers += shard.answer(None)
+    found = dict(zip(np.concatenate([a[0] for a in answers]).tolist(), [n for a in answers for n in a[1]]))
+    unit = vector_links.unit_rows(vectors)
+    linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert len(found) == 3000 and all(found[i] <= linked[i] for i in range(3000))
+    assert sum(found.values()) >= 0.98 * linked.sum()
+    assert shard.beam < 100  # crowded vectors widen their own beam only
