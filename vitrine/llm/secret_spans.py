@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import map_texts
+from vitrine.session import materialize
 
 # Kinds of spans, in their order at equal starts. ``assign`` and ``guess`` cover what names the
 # secret as well.
@@ -36,7 +37,8 @@ CONTEXT = re.compile(
         (?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'<>]*[^\s"'<>.,;:)]))
         |://[^\s/:@]+:([^\s/@]+)@""", re.A | re.I | re.X)
 
-DICTIONARY_WORDS = 20_000
+# A common word makes up at least this share of all words, so there are 100,000 at most.
+COMMON_SHARE = 1e-5
 WORD_LENGTHS = (3, 20)
 # A value that takes fewer guesses than 2 to this power is a word or placeholder, not a secret.
 SECRET_BITS = 40.0
@@ -114,13 +116,15 @@ def find_secrets(text: str, ranks: dict[str, int]) -> list[tuple[int, int, str,
         spans + added, key=lambda s: (s[0], s[2]))]
 
 
-def common_words(docs: DataFrame, text_col: str = "text", limit: int = DICTIONARY_WORDS) -> dict[str, int]:
-    """The most frequent words of all texts with their ranks, ``limit`` of them at most."""
+def common_words(docs: DataFrame, text_col: str = "text", share: float = COMMON_SHARE) -> dict[str, int]:
+    """The words that make up ``share`` or more of all words of the texts, with their ranks."""
     least, most = WORD_LENGTHS
     words = docs.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word"))
     words = words.where(F.length("word").between(least, most))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
-    return {row.word: rank for rank, row in enumerate(top.select("word").collect(), start=1)}
+    counts = materialize(words.groupBy("word").count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    common = counts.where(F.col("count") >= share * total).collect()
+    return {row.word: rank for rank, row in enumerate(sorted(common, key=lambda r: (-r["count"], r.word)), start=1)}
 
 
 def scan_secrets(docs: DataFrame, ranks: dict[str, int], keep: list[str], text_col: str = "text") -> DataFrame:
