@@ -118,6 +118,17 @@ def test_near_duplicates_match_all_pairs(spark):
         i: (len(sets[i]), label[i]) for i in range(len(texts))}
 
 
+def test_texts_without_an_id_still_connect_others(spark):
+    words = [str(i) for i in range(60)]
+    # Each text differs from the next at one end; the first and the last are too far apart to link.
+    between = [*words[:-4], *"wxyz"]
+    texts = [(1, words), (None, between), (None, between), (2, [*"abcd", *between[4:]])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts] + [(None, None)], "doc_id bigint, text string")
+    assert ngram_join.near_duplicate_groups(docs.where("doc_id is not null")).where("component_id = 2").count() == 1
+    found = [(r.doc_id, r.component_id) for r in ngram_join.near_duplicate_groups(docs).collect()]
+    assert sorted(found, key=str) == sorted([(1, 1), (None, 1), (None, 1), (2, 1), (None, None)], key=str)
+
+
 def test_block_pairs_test_only_links_across():
     a = np.arange(100, dtype=np.uint64)
     assert ngram_join.linked_pairs([a, a[:95], a[5:]], np.array([False, False, True])) == [(0, 2), (1, 2)]
