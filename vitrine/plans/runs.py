@@ -8,12 +8,13 @@ intermediate tables of a run are removed when it ends or fails.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import baseline, churn, customers, explain, facts, finance, links, reconciliation, segments
-from vitrine.operators import signals
+from vitrine.operators import baseline, churn, closing, customers, explain, facts, finance, links, reconciliation
+from vitrine.operators import segments, signals
 from vitrine.plans.shop import ShopJob, output_root
 from vitrine.session import materialize, temporary_tables
 from vitrine.sources import csv_files, files
@@ -243,3 +244,24 @@ def analysis_export_run(spark: SparkSession, export_path: str, out_dir: str | No
         totals = [(name, *csv_files.read_csv_text(spark, f"{root}/{name}").agg(
             F.count(F.lit(1)), F.sum(F.col(column).cast("double"))).first()) for name, column in CONTROL_COLUMNS.items()]
         return spark.createDataFrame(totals, "report string, rows bigint, control_total double")
+
+
+def monthly_close_run(spark: SparkSession, base_path: str, out_dir: str | None = None, months: int = 12) -> DataFrame:
+    """Take in all orders as they arrived, ``months`` arrival months at a time, and compare each
+    month's totals with what was known when it closed.
+
+    Orders arrive by ascending id, so one with an older date arrived late. The daily and monthly
+    totals are kept as tables under the output folder. A new run starts from tables of its own.
+    """
+    with temporary_tables(spark):
+        job = ShopJob(spark, base_path)
+        arrived = closing.arrival_months(job.tables.shop_orders)
+        lines = job.fact.select("order_id", "order_date", "net_revenue", "gross_margin").join(arrived, "order_id")
+        # Stored by arrival month, so each update reads its own arrivals only.
+        lines = materialize(lines.where("order_date is not null"), partition_by="arrival_month")
+        due = [r.arrival_month for r in lines.select("arrival_month").distinct().orderBy("arrival_month").collect()]
+        folder = f"{_out(spark, 'monthly_close_run', out_dir)}/{uuid.uuid4().hex}"
+        monthly = None
+        for i in range(0, max(len(due), 1), months):
+            monthly = closing.take_in(spark, lines.where(F.col("arrival_month").isin(due[i:i + months])), folder)
+        return monthly

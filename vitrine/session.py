@@ -82,7 +82,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(hadoop).delete(path, True)
 
 
-def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
+def materialize(df: DataFrame, lasting: bool = False, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and return the table read back.
 
     Used where a result is read by several later steps, or where later steps need a
@@ -92,11 +92,12 @@ def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
     they get column pruning and the table's size for their join strategy, and a lost
     executor recomputes nothing before this point. Each call writes a folder of its own,
     which stays unless the call is made in a `temporary_tables` block and not ``lasting``.
+    ``partition_by`` names a column whose values get folders of their own.
     """
     spark = df.sparkSession
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine-tables/{uuid.uuid4().hex}"
     if not lasting and (folders := _temporary.get()) is not None:
         folders.append(folder)
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").parquet(folder, partitionBy=partition_by)
     # The schema is known, so the read needs no job to collect it from the file footers.
     return spark.read.schema(df.schema).parquet(folder)
