@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -64,9 +66,24 @@ def test_copies_of_an_article_keep_their_text(spark):
     ("<div class='layout no-nav'><p>Story</div><div class='nav-bar'>Home</div>", "Story"),
     ("<form><div id=widget-page><main><p>Story<div class=comments><article>Hi</article></div></main></div></form>", "Story"),
     ("<p>A long story</p><div id=comments><article>Hi</article></div><aside><article>Other</article></aside>", "A long story"),
-    ("<article>Story</article><div class=related><article>A longer other story</article></div>", "Story")])
+    ("<article>Story</article><div class=related><article>A longer other story</article></div>", "Story"),
+    ("<article>Story<div class='share-buttons'>Post</div><ul class=related-posts><li>More</ul></article>", "Story"),
+    ("<article><div class='share-price'>Up 3%</div></article>", "Up 3%"),
+    ("<article><p class='related-work'>Others</p></article>", "Others"),
+    ("<article><h2 class='social history'>1848</h2></article>", "1848"),
+    ("<article>Cut off</article><div class='x", "Cut off")])
 def test_frames_named_after_side_parts_keep_the_article(page, text):
-    assert [block["text"] for block in page_text.blocks_of(page)[0]] == [text]
+    assert page_text.blocks_of(page)[0] == [text]
+
+
+@pytest.mark.parametrize("part", ["<b>", "<a ", "<a \"", "<div>", "<div>x", "<p>x</b>", "<!", "<ul class='a'>y<li>"])
+def test_time_to_read_a_broken_page_grows_with_its_length(part):
+    seconds = []
+    for size in (1 << 17, 1 << 20):
+        start = time.process_time()
+        page_text.blocks_of(part * (size // len(part)))
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 20 * seconds[0] + 0.5
 
 
 @pytest.mark.parametrize("shard_parts", [vector_links.SHARD_PARTS, 1000])  # 6 and 12 shards
