@@ -2,13 +2,16 @@
 
 Plain counts come first (length, symbols, repeated lines and repeated three-word windows).
 A document that passes them is compared with the languages of the corpus by two
-histograms: the classes of its characters and its most common words. The Jensen-Shannon
-distance to the closest language decides. A histogram counts only when the document is
-long enough to fill it. Everything is a column expression; texts never leave the JVM.
+histograms: the classes of its characters and the most common words of each language,
+which are counted in the corpus itself. The Jensen-Shannon distance to the closest language
+decides. A histogram counts only when the document is long enough to fill it. Everything is
+a column expression; texts never leave the JVM.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +20,11 @@ from vitrine.session import materialize
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
-# The ten most common function words of each language.
-COMMON_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "auf"],
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "por"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "que"],
-}
-ALL_COMMON = sorted({word for words in COMMON_WORDS.values() for word in words})
+# A language is known by its ten most common words. Each is at least this share of its text, so only a
+# few hundred words of a language come into question, and none is longer than this.
+COMMON_WORDS, LEAST_WORD_SHARE, LONGEST_COMMON_WORD = 10, 0.002, 12
+# Less text doesn't show which words are common.
+LEAST_LANGUAGE_WORDS = 2000
 # Character classes within words; all other characters form the last class.
 CHARACTER_CLASSES = [r"\p{Lu}", "[0-9]", r"\p{Punct}"]
 
@@ -65,7 +65,20 @@ def _repeated_words(words: Column, ordered: Column) -> Column:
     return _let(places, covered)
 
 
-def text_measures(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
+def common_words(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, list[str]]:
+    """The most common words of each language with enough text, counted over all of ``docs``."""
+    words = docs.where(F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.explode(F.split(text_col, WHITE_SPACE + "+")).alias("word"))
+    # Longer words and mere signs only add to their language's total.
+    word = F.when((F.char_length("word") <= LONGEST_COMMON_WORD) & F.col("word").rlike(r"\p{L}"), F.col("word"))
+    counts = materialize(words.where("word <> ''").groupBy("lang", word.alias("word")).agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_LANGUAGE_WORDS)
+    found = (counts.where("word is not null").join(totals, "lang")
+             .where(F.col("n") >= LEAST_WORD_SHARE * F.col("total")).orderBy("lang", F.desc("n"), "word").collect())
+    return {lang: [r.word for r in found if r.lang == lang][:COMMON_WORDS] for lang in {r.lang for r in found}}
+
+
+def text_measures(docs: DataFrame, keep: list[str], common: list[str], text_col: str = "text") -> DataFrame:
     """Counts and histograms of each whole text; a NULL or empty text has only zeros."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = docs.select(*keep, text.alias("_text"),
@@ -80,7 +93,7 @@ def text_measures(docs: DataFrame, keep: list[str], text_col: str = "text") -> D
         F.regexp_count("_text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         lines.alias("_lines"),
         F.array(*(F.regexp_count("_text", F.lit(c)) for c in CHARACTER_CLASSES)).alias("_classes"),
-        F.filter("_words", lambda w: w.isin(ALL_COMMON)).alias("_common"),
+        F.filter("_words", lambda w: w.isin(common)).alias("_common"),
         F.sort_array(F.transform(F.slice(word, F.lit(1), F.greatest(F.size(word) - 2, F.lit(0))), window))
         .alias("_windows"))
     others = F.col("word_chars") - F.aggregate("_classes", F.lit(0), lambda a, x: a + x)
@@ -90,7 +103,7 @@ def text_measures(docs: DataFrame, keep: list[str], text_col: str = "text") -> D
         _repeated_words(F.col("_words"), F.col("_windows")).cast("bigint").alias("n_repeat_words"),
         F.concat(F.transform("_classes", lambda x: x.cast("double")),
                  F.array(F.greatest(others, F.lit(0)).cast("double"))).alias("characters"),
-        F.array(*((F.size("_common") - F.size(F.array_remove("_common", w))).cast("double") for w in ALL_COMMON),
+        F.array(*((F.size("_common") - F.size(F.array_remove("_common", w))).cast("double") for w in common),
                 (F.col("n_words") - F.size("_common")).cast("double")).alias("words"))
 
 
@@ -115,9 +128,10 @@ def judge_quality(docs: DataFrame, keep: list[str], lang_col: str = "lang", text
     """Return the ``keep`` columns with the counts, ``base_failed``, the ``distance`` and ``kept``.
 
     The languages' histograms are the sums over all documents of each language that pass the
-    plain rules. A document's own language is not used: it is compared with every language
-    and judged by the closest, so a missing or wrong language doesn't matter. Without any
-    reference, only the plain rules decide. Each input row gives one row.
+    plain rules. A document is compared with every language and judged by the closest, so a
+    missing or wrong language doesn't matter. One whose language has too little text to know
+    its words is judged by its characters alone. Without any reference, only the plain rules
+    decide. Each input row gives one row.
     """
     clash = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters", "words",
              "base_failed", "distance", "kept"}
@@ -125,21 +139,25 @@ def judge_quality(docs: DataFrame, keep: list[str], lang_col: str = "lang", text
     source = docs.withColumn("_lang", F.col(lang_col))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words")
                                                  > MOST_REPEATED_PERCENT * F.col("n_words"))
-    table = materialize(text_measures(source, [*keep, "_lang"], text_col).withColumn("base_failed", failed))
+    languages = common_words(source, "_lang", text_col)
+    common = sorted({word for words in languages.values() for word in words})
+    table = materialize(text_measures(source, [*keep, "_lang"], common, text_col).withColumn("base_failed", failed))
     sums = [F.sum(F.get(column, F.lit(i))).alias(f"{column}{i}")
-            for column, n in (("characters", len(CHARACTER_CLASSES) + 1), ("words", len(ALL_COMMON) + 1))
+            for column, n in (("characters", len(CHARACTER_CLASSES) + 1), ("words", len(common) + 1))
             for i in range(n)]
-    references = (table.where(~F.col("base_failed") & F.col("_lang").isin(list(COMMON_WORDS)))
+    references = (table.where(~F.col("base_failed") & F.col("_lang").isin(list(languages)))
                   .groupBy("_lang").agg(*sums).orderBy("_lang").collect())
 
-    def mean_distance(reference) -> Column:
-        histogram = lambda name: F.array(*(F.lit(float(v)) for k, v in reference.asDict().items()
-                                           if k.startswith(name)))
-        return (distance(F.col("characters"), histogram("characters"))
-                + distance(F.col("words"), histogram("words"))) / 2
+    def closest(*names: str) -> Column:
+        def mean(reference) -> Column:
+            histogram = lambda name: F.array(*(F.lit(float(v)) for k, v in reference.asDict().items()
+                                               if k.startswith(name)))
+            return reduce(Column.__add__, (distance(F.col(n), histogram(n)) for n in names)) / len(names)
+        return F.array_min(F.array(*map(mean, references)))
 
-    distances = F.array(*(mean_distance(reference) for reference in references))
-    out = table.withColumn("distance", F.array_min(distances) if references else F.lit(0.0))
+    known = F.col("_lang").isNull() | F.col("_lang").isin([r["_lang"] for r in references])
+    out = table.withColumn("distance", F.when(known, closest("characters", "words")).otherwise(closest("characters"))
+                           if references else F.lit(0.0))
     judged = (F.col("word_chars") >= LEAST_JUDGED_CHARACTERS) & (F.col("n_words") >= LEAST_JUDGED_WORDS)
     far = judged & (F.col("distance") > MOST_DISTANCE)
     return out.withColumn("kept", ~F.col("base_failed") & ~far).drop("_lang", "characters", "words")
