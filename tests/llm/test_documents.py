@@ -6,7 +6,7 @@ import math
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -48,6 +48,32 @@ def test_quality_counts_and_verdicts(spark):
     assert quality.judge_quality(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_every_language_of_the_corpus_is_kept(spark):
+    # Made-up texts in a language of its own and in one with too little text to know its words.
+    russian = ["и", "в", "не", "на", "он", "она", "что", "как", "это", "по", "река", "камень", "Облако", "Лампа,", "бумага."]
+    texts = [("en", prose(200)) for _ in range(20)] + [("ru", " ".join(RND.choices(russian, k=200))) for _ in range(20)]
+    texts += [("el", " ".join(f"{RND.choice('αβγδε')}{RND.choice('ικλμν')}ρος{RND.choice(['', '', '', ' Η', ','])}" for _ in range(200)))]
+    texts += [("en", " ".join(f"{i}%{i * 7}" for i in range(200)))]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id bigint, lang string, text string")
+    kept = {r.doc_id for r in quality.judge_quality(docs, ["doc_id"]).where("kept").collect()}
+    assert {i for i, (_, text) in enumerate(texts) if "%" in text} == set(range(len(texts))) - kept
+    assert set(quality.common_words(docs)) == {"en", "ru"}
+
+
+@pytest.mark.parametrize("window", [3, 64])
+def test_toxicity_marginals_equal_those_of_all_taggings(monkeypatch, window):
+    monkeypatch.setattr(toxic_spans, "WINDOW_WORDS", window)
+    weights, moves = np.array([-1.0, 2.0, 0.5]), np.array([[1.0, -1.0], [-0.5, 1.5]])
+    chains = [np.array(c, np.int32) for c in ([0, 1, 1, 0, 2, 0, 1, 0], [], [1], [2, 0, 0, 1, 1, 1], [0, 0, 1])]
+    for chain, chances in zip(chains, toxic_spans.chain_marginals(chains, weights, moves), strict=True):
+        total, toxic = 0.0, np.zeros(len(chain))
+        for tags in product((0, 1), repeat=len(chain)):
+            weight = math.exp(sum(moves[a, b] + b * weights[f] for a, b, f in zip((0, *tags), tags, chain)))
+            total += weight
+            toxic += weight * np.array(tags)
+        assert chances == pytest.approx(toxic / total)
+
+
 def test_toxic_words_are_learnt_and_located(spark):
     bad = ["rotten", "vile"]  # stand for insults
     toxic = [f"{prose(RND.randint(3, 30))} {RND.choice(bad)} {prose(20)}" for _ in range(60)]

@@ -7,8 +7,9 @@ each such word and for the changes of state. Forward-backward marginals then say
 likely each word of a text is part of a toxic passage; they give the document's score and
 the offending passages.
 
-Chains are windows of a fixed number of words, so texts of any length are scored whole
-and many windows advance together, one word position at a time.
+Texts are cut into windows of a fixed number of words, and many windows advance together,
+one word position at a time. What a window does to the state of its text is a small matrix;
+their products carry the state across the cuts, so the result is that of the whole chain.
 """
 
 from __future__ import annotations
@@ -62,14 +63,53 @@ def windows(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return padded.reshape(shape), (np.arange(padded.size) < len(features)).reshape(shape)
 
 
-def marginals(features: np.ndarray, real: np.ndarray, weights: np.ndarray,
-              moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of the toxic state at each place, and the expected number of each state change."""
+def _emissions(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.exp(np.clip(weights[features], -30, 30))
+
+
+def window_ends(features: np.ndarray, real: np.ndarray, first: np.ndarray, weights: np.ndarray,
+                moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the rest of its text says about the state before each window and behind it.
+
+    ``first`` marks the windows that start a text. A text starts clean and may end in either state.
+    """
     n, places = features.shape
-    change = np.exp(moves)
-    toxic = np.exp(np.clip(weights[features], -30, 30))
+    change, toxic = np.exp(moves), _emissions(features, weights)
+    across = np.tile(np.eye(2), (n, 1, 1))
+    for t in range(places):
+        moved = across @ change
+        moved[:, :, 1] *= toxic[:, t, None]
+        moved /= moved.sum((1, 2), keepdims=True)
+        across = np.where(real[:, t, None, None], moved, across)
+    steps, starts = across.reshape(n, 4).tolist(), first.tolist()
+    before, behind = np.empty((n, 2)), np.empty((n, 2))
+    clean, bad = 1.0, 0.0
+    for i, (cc, cb, bc, bb) in enumerate(steps):
+        if starts[i]:
+            clean, bad = 1.0, 0.0
+        before[i] = clean, bad
+        clean, bad = clean * cc + bad * bc, clean * cb + bad * bb
+        clean, bad = clean / (clean + bad), bad / (clean + bad)
+    clean, bad = 1.0, 1.0
+    for i in range(n - 1, -1, -1):
+        behind[i] = clean, bad
+        cc, cb, bc, bb = steps[i]
+        clean, bad = cc * clean + cb * bad, bc * clean + bb * bad
+        clean, bad = (1.0, 1.0) if starts[i] else (clean / (clean + bad), bad / (clean + bad))
+    return before, behind
+
+
+def marginals(features: np.ndarray, real: np.ndarray, weights: np.ndarray, moves: np.ndarray,
+              ends: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of the toxic state at each place, and the expected number of each state change.
+
+    Each window is a chain of its own unless ``ends`` tells what lies around it.
+    """
+    n, places = features.shape
+    change, toxic = np.exp(moves), _emissions(features, weights)
+    start, end = ends or (np.tile([1.0, 0.0], (n, 1)), np.ones((n, 2)))
     ahead, behind = np.zeros((places, n, 2)), np.ones((places, n, 2))
-    state = np.tile([1.0, 0.0], (n, 1))  # every chain starts clean
+    state, behind[-1] = start, end
     for t in range(places):
         state = state @ change
         state[:, 1] *= toxic[:, t]
@@ -85,12 +125,23 @@ def marginals(features: np.ndarray, real: np.ndarray, weights: np.ndarray,
     chance = (both[:, :, 1] / both.sum(2)).T * real
     emitted = behind.copy()
     emitted[:, :, 1] *= toxic.T
-    before = np.concatenate([np.tile([1.0, 0.0], (1, n, 1)), ahead[:-1]])
+    before = np.concatenate([start[None], ahead[:-1]])
     pair = before[:, :, :, None] * change * emitted[:, :, None, :]
     pair *= real.T[:, :, None, None] / pair.sum((2, 3), keepdims=True)
     return chance, pair.sum((0, 1))
 
 
+def chain_marginals(chains: list[np.ndarray], weights: np.ndarray, moves: np.ndarray) -> list[np.ndarray]:
+    """Probability of the toxic state for each word of each whole text."""
+    cut = [windows(chain) for chain in chains]
+    features, real = (np.concatenate([part[i] for part in cut]) for i in range(2))
+    sizes = [len(rows) for rows, _ in cut]
+    first = np.zeros(len(features) + 1, bool)
+    first[np.cumsum([0, *sizes])] = True
+    chance, _ = marginals(features, real, weights, moves, window_ends(features, real, first[:-1], weights, moves))
+    return [own.ravel()[:len(chain)] for own, chain in zip(np.split(chance, np.cumsum(sizes)[:-1]), chains)]
+
+
 def fit_chain(features: np.ndarray, real: np.ndarray, labels: np.ndarray, n_features: int,
               steps: int = 200, rate: float = 0.2, penalty: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
     """Maximise the penalised likelihood of the token labels by adaptive gradient steps."""
@@ -145,7 +196,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn the field from ``labels`` (``doc_id``, ``toxic``) and the texts in ``docs``.
 
     At most ``TRAINING_DOCUMENTS`` labelled documents are used, chosen by a hash of their
-    id. Rows without an id or label are left out; a document with several labels is toxic
+    id. They give at most ``LEXICON_WORDS`` words and ``TRAINING_WINDOWS`` windows, half of them
+    with such words. Rows without an id or label are left out; a document with several labels is toxic
     if one of them says so. Without labels every text scores close to 0.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null")
@@ -218,17 +270,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], text_
                 while end < len(texts) and (end == done or size < 1 << 19):
                     size += len(chains[end])
                     end += 1
-                cut = [windows(chain) for chain in chains[done:end]]
-                chance, _ = marginals(np.concatenate([f for f, _ in cut]), np.concatenate([r for _, r in cut]),
-                                      known.weights, known.moves)
-                row = 0
-                for i, (own, _) in enumerate(cut, done):
-                    own_chance = chance[row:row + len(own)].ravel()[:len(chains[i])]
-                    row += len(own)
-                    if own_chance.size:
-                        scores[i] = float(own_chance.max())
+                for i, chances in enumerate(chain_marginals(chains[done:end], known.weights, known.moves), done):
+                    if chances.size:
+                        scores[i] = float(chances.max())
                         if scores[i] >= SPAN_PROBABILITY:
-                            spans[i] = _spans(texts[i], own_chance)
+                            spans[i] = _spans(texts[i], chances)
                             scores[i] = 1.0 - float(np.prod([1.0 - s["probability"] for s in spans[i]]))
                 done = end
             return [scores, spans]
