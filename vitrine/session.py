@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,27 +60,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
 
 
-# Folders that the innermost open `temporary_tables` block removes at its end.
-_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+class WrittenTables(NamedTuple):
+    """Folders that `materialize` wrote in a `temporary_tables` block."""
+
+    temporary: list[str]
+    lasting: list[str]
+
+
+_written: ContextVar[WrittenTables | None] = ContextVar("written", default=None)
+
+
+def remove_tables(spark: SparkSession, folders: list[str]) -> None:
+    """Remove tables that `materialize` wrote, named by the block that they were written in."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(hadoop).delete(path, True)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables(spark: SparkSession) -> Iterator[WrittenTables]:
     """Remove the tables that `materialize` writes inside the block when it ends or fails.
 
     Results are lazy, so write or collect them inside the block. A table written with
-    ``lasting=True`` stays. Nothing but folders made by `materialize` is removed.
+    ``lasting=True`` stays; the block's value lists it, so `remove_tables` can take it later.
+    Nothing but folders made by `materialize` is removed.
     """
-    folders: list[str] = []
-    token = _temporary.set(folders)
+    tables = WrittenTables([], [])
+    token = _written.set(tables)
     try:
-        yield
+        yield tables
     finally:
-        _temporary.reset(token)
-        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
-        for folder in folders:
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(hadoop).delete(path, True)
+        _written.reset(token)
+        remove_tables(spark, tables.temporary)
 
 
 def materialize(df: DataFrame, lasting: bool = False, partition_by: str | None = None) -> DataFrame:
@@ -96,8 +109,8 @@ def materialize(df: DataFrame, lasting: bool = False, partition_by: str | None =
     """
     spark = df.sparkSession
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine-tables/{uuid.uuid4().hex}"
-    if not lasting and (folders := _temporary.get()) is not None:
-        folders.append(folder)
+    if tables := _written.get():
+        (tables.lasting if lasting else tables.temporary).append(folder)
     df.write.mode("errorifexists").parquet(folder, partitionBy=partition_by)
     # The schema is known, so the read needs no job to collect it from the file footers.
     return spark.read.schema(df.schema).parquet(folder)
