@@ -181,7 +181,7 @@ long AS (
 )"""
 
 _BASELINE_CTE = "WITH" + SALES_SERIES_CTE + ",\nsrc AS (SELECT * FROM series)," + _BASELINE_BODY
-_CATEGORY_BASELINE_CTE = "WITH" + CATEGORY_SERIES_CTE + ",\nsrc AS (SELECT * FROM cat_series)," + _BASELINE_BODY
+CATEGORY_BASELINE_CTE = "WITH" + CATEGORY_SERIES_CTE + ",\nsrc AS (SELECT * FROM cat_series)," + _BASELINE_BODY
 
 _FORECAST_TAIL = """,
 req AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2023-01-01', DATE '2024-07-02', INTERVAL 1 DAY) r(d)),
@@ -206,7 +206,7 @@ SEASONAL_INDEX_SQL = _BASELINE_CTE + "\nSELECT target, month, day, seasonal_inde
 
 SEASONAL_TREND_FORECAST_SQL = ("SELECT date, revenue, cogs FROM (" + _BASELINE_CTE + _FORECAST_TAIL + ")")
 
-CATEGORY_SEASONAL_FORECAST_SQL = _CATEGORY_BASELINE_CTE + _FORECAST_TAIL
+CATEGORY_SEASONAL_FORECAST_SQL = CATEGORY_BASELINE_CTE + _FORECAST_TAIL
 
 _IN_SAMPLE_CTE = _BASELINE_CTE + """,
 pred AS (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import baseline, churn, closing, customers, explain, facts, finance, links, reconciliation
-from vitrine.operators import segments, signals
+from vitrine.operators import restock, segments, signals
 from vitrine.plans.shop import ShopJob, output_root
 from vitrine.session import materialize, temporary_tables
 from vitrine.sources import csv_files, files
@@ -180,6 +180,30 @@ def payment_reconciliation_run(spark: SparkSession, base_path: str, out_dir: str
         return orders.drop("order_date")
 
 
+def restock_plan_run(spark: SparkSession, base_path: str, out_dir: str | None = None,
+                     planned: tuple[dt.date, dt.date] = restock.DEFAULT_PLANNED,
+                     base_year: int = restock.DEFAULT_BASE_YEAR) -> DataFrame:
+    """Compare each product's stock with what it should sell on the ``planned`` dates.
+
+    Writes the purchase list and the cash that orders need and surplus stock ties up per category.
+    """
+    with temporary_tables(spark):
+        job = ShopJob(spark, base_path)
+        series = materialize(job.category_series)
+        ahead = baseline.seasonal_forecast_long(series, baseline.requested_per_series(series, *planned), job.years,
+                                                base_year)
+        days = (planned[1] - planned[0]).days + 1
+        plan = materialize(restock.restock_plan(job.tables.inventory, job.tables.products,
+                                                restock.category_factors(series, ahead, base_year), days, base_year),
+                           lasting=True)
+        root = _out(spark, "restock_plan_run", out_dir)
+        csv_files.write_csv(plan.where("order_units > 0"), f"{root}/purchase_list")
+        csv_files.write_csv(plan.groupBy("category").agg(F.sum("order_cash").alias("order_cash"),
+                                                         F.sum("surplus_cash").alias("surplus_cash")),
+                            f"{root}/cash_by_category", single_file=True)
+        return plan.drop("category")
+
+
 def csv_intake_run(spark: SparkSession, export_path: str, out_dir: str | None = None) -> DataFrame:
     """Load CSV exports of all shop tables, keep them as typed tables, and report what links to nothing.
 
