@@ -81,10 +81,11 @@ def seasonal_forecast_long(series: DataFrame, dates: DataFrame, years: tuple[int
     return rows.select("series_id", "target", "date", forecast.alias("forecast"))
 
 
-def wide_forecast(long: DataFrame, value: str = "forecast", decimals: int | None = 2) -> DataFrame:
-    """``series_id, date, revenue, cogs`` from the long forecast, optionally rounded."""
+def wide_forecast(long: DataFrame, value: str = "forecast", decimals: int | None = 2,
+                  keys: list[str] | None = None) -> DataFrame:
+    """The ``keys`` (series and date) with ``revenue, cogs`` from the long forecast, optionally rounded."""
     v = F.col(value) if decimals is None else F.round(F.col(value), decimals)
-    return (long.groupBy("series_id", "date")
+    return (long.groupBy(*(keys or ["series_id", "date"]))
             .agg(*[F.max(F.when(F.col("target") == label, v)).alias(col) for label, col in TARGET_LABELS]))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import baseline, churn, closing, customers, explain, facts, finance, links, reconciliation
-from vitrine.operators import restock, segments, signals
+from vitrine.operators import ranges, reconciled, restock, segments, signals
 from vitrine.plans.shop import ShopJob, output_root
 from vitrine.session import materialize, temporary_tables
 from vitrine.sources import csv_files, files
@@ -204,6 +204,41 @@ def restock_plan_run(spark: SparkSession, base_path: str, out_dir: str | None =
         return plan.drop("category")
 
 
+def forecast_range_run(spark: SparkSession, base_path: str, out_dir: str | None = None,
+                       requested: tuple[dt.date, dt.date] = signals.DEFAULT_REQUESTED) -> DataFrame:
+    """Forecast the whole shop and each category, with a range that should hold 80% of outcomes.
+
+    Writes how many days of the last full year fell inside ranges made from earlier years only.
+    """
+    with temporary_tables(spark):
+        job = ShopJob(spark, base_path, requested=requested)
+        series = materialize(job.series.unionByName(job.category_series))
+        dates = baseline.requested_per_series(series, *requested)
+        found = materialize(ranges.wide_ranges(ranges.forecast_ranges(series, dates, job.base_year), dates), lasting=True)
+        csv_files.write_csv(ranges.range_coverage(series, job.base_year),
+                            f"{_out(spark, 'forecast_range_run', out_dir)}/coverage", single_file=True)
+        return found
+
+
+def reconciled_forecast_run(spark: SparkSession, base_path: str, out_dir: str | None = None,
+                            requested: tuple[dt.date, dt.date] = signals.DEFAULT_REQUESTED) -> DataFrame:
+    """Forecast every category in every region, and their totals, so that the parts add up.
+
+    Writes the errors on the last full year, before and after the adjustment, of forecasts that
+    know only earlier years.
+    """
+    with temporary_tables(spark):
+        job = ShopJob(spark, base_path, requested=requested)
+        series = materialize(reconciled.paired_series(job.fact, job.tables.shop_orders, job.tables.zip_regions))
+        plain = reconciled.pair_forecasts(series, baseline.requested_per_series(series, *requested), job.years)
+        pairs = reconciled.PAIR
+        found = materialize(baseline.wide_forecast(reconciled.reconcile(plain), decimals=None, keys=["date", *pairs]),
+                            lasting=True)
+        csv_files.write_csv(reconciled.reconciliation_errors(series, job.base_year),
+                            f"{_out(spark, 'reconciled_forecast_run', out_dir)}/errors", single_file=True)
+        return found
+
+
 def csv_intake_run(spark: SparkSession, export_path: str, out_dir: str | None = None) -> DataFrame:
     """Load CSV exports of all shop tables, keep them as typed tables, and report what links to nothing.
 
