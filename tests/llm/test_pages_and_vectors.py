@@ -38,6 +38,17 @@ def test_hosts_without_labels_learn_from_like_branches_elsewhere(spark):
     assert {r.url: r.verdict for r in rows if r.url in new} == new
 
 
+def test_every_segment_of_a_path_counts(spark):
+    rules = {"bad.org/": "block", "good.org/": "allow"}
+    kinds = {"a/b/c/x": "bad", "a/b/c/y": "good", "a/b/c/d/e/x/7": "bad", "a/b/c/d/f/x/7": "good"}
+    urls = [f"http://h{h}.{name}.org/{path}" for h in range(12) for path, name in kinds.items() for _ in range(5)]
+    new = {f"http://new.net/{path}": "block" if name == "bad" else "allow" for path, name in kinds.items()}
+    rows = url_rules.judge_urls(spark.createDataFrame([(u,) for u in [*urls, *new]], "url string"), rules, ["url"]).collect()
+    assert {r.url: r.verdict for r in rows if r.url in new} == new
+    assert {r.template for r in rows if r.url in new} == {
+        "new.net/a/b/c/x", "new.net/a/b/c/y", "new.net/a/b/c/d/e/x/*", "new.net/a/b/c/d/f/x/*"}
+
+
 def test_site_template_goes_and_shared_article_text_stays(spark):
     frame = "<div><p>Our shop is open daily.</p></div>"
     pages = [(i, "http://s.net/x", f"<body>{frame}<section><p>Story {i} &amp;\n more<br>text</p></section>") for i in range(9)]

@@ -22,7 +22,8 @@ from vitrine.session import materialize
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
          "com/de/": "block"}
 
-TREE_DEPTH = 3
+# The first two segments, those between them and the last one, and the last one.
+TREE_DEPTH = 4
 # A level is variable when it has many values and few pages for each.
 LEAST_VALUES, MOST_PAGES_A_VALUE = 20, 3.0
 PRIOR_PAGES = 10.0
@@ -53,6 +54,17 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*cases, F.lit(None).cast("string"))
 
 
+def tree_levels(path: Column) -> list[Column]:
+    """The way through a host's tree: every segment of the path, those in its middle as one step.
+
+    Numbers within a segment never tell kinds of pages apart. Levels that a short path lacks are empty.
+    """
+    segments = F.filter(F.split(F.regexp_replace(path, "[0-9]+", "*"), "/"), lambda s: s != "")
+    middle = F.array_join(F.slice(segments, 3, F.greatest(F.size(segments) - 3, F.lit(0))), "/")
+    last = F.when(F.size(segments) > 2, F.element_at(segments, -1))
+    return [F.coalesce(level, F.lit("")) for level in (F.get(segments, F.lit(0)), F.get(segments, F.lit(1)), middle, last)]
+
+
 def borrowed_shares(templates: DataFrame, levels: list[str]) -> DataFrame:
     """Add ``borrowed``, the blocked share that all labels but a template's own suggest for it.
 
@@ -100,11 +112,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], keep: list[str], url_col
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     parts = parts.withColumn("rule", rule)
     blocked = F.coalesce(F.col("rule").isin([r for r, verdict in rules.items() if verdict == "block"]), F.lit(False))
-    # Numbers within a segment never tell kinds of pages apart.
-    segments = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "*"), "/"), lambda s: s != "")
-    level = lambda i: F.coalesce(F.get("_segments", F.lit(i)), F.lit(""))
-    shaped = (parts.withColumns({"blocked": blocked, "_segments": segments})
-              .withColumns({f"s{i}": level(i) for i in range(TREE_DEPTH)}).drop("_segments"))
+    levels = {f"s{i}": level for i, level in enumerate(tree_levels(F.col("path")))}
+    shaped = parts.withColumns({"blocked": blocked, **levels})
     raw = [f"s{i}" for i in range(TREE_DEPTH)]
     counted = [F.count(F.lit(1)).alias("pages"), F.count("rule").alias("labelled"),
                F.sum(F.col("blocked").cast("bigint")).alias("bad")]
@@ -132,7 +141,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], keep: list[str], url_col
     merged = templates.groupBy(*siblings).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"),
                                               F.avg("borrowed").alias("borrowed"))
     shares = merged.select(*siblings, smooth.alias("blocked_share"))
-    template = F.regexp_replace(F.concat_ws("/", "host", *wild), "/+$", "")
+    template = F.concat_ws("/", "host", F.filter(F.array(*wild), lambda s: s != ""))
     judged = (tree.select("host", *raw, *wild).join(templates.select("host", *wild, "band"), ["host", *wild])
               .join(shares, siblings).select("host", *raw, template.alias("template"), "blocked_share"))
 
