@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from vitrine.llm import byte_codec, packing, token_counts
+from vitrine.llm import byte_codec, packing, token_counts, word_transducer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -39,6 +39,19 @@ def test_transducer_counts_like_the_model_for_any_chunk_size(chunk_chars):
         assert counter.count(text, chunk_chars) == len(counter.model.encode(text)), repr(text)
 
 
+def test_word_transducer_counts_like_the_merges():
+    counter, rnd = token_counts.TokenCounter(PIECES), random.Random(11)
+    pieces = [piece.strip("▁") for piece in counter.words.scores]
+    words = ["".join(rnd.choices(pieces, k=rnd.randint(1, 6))) for _ in range(4000)]
+    words += ["".join(rnd.choices("aeinrst", k=rnd.randint(1, 30))) for _ in range(4000)] + ["中文字😀\x01é" * 9, "aaaa" * 5000]
+    expected = [len(counter.model.encode(word)) if word else 1 for word in words]
+    assert [counter.words.count("▁" + word) for word in words] == expected
+    few = word_transducer.WordTransducer(counter.words.scores, state_limit=50)  # drops its states again and again
+    assert [few.count("▁" + word) for word in words[:300]] == expected[:300] and len(few.states) <= 50
+    # A text without spaces is counted whole and not remembered.
+    assert counter.count("文" * 100_000) == len(counter.model.encode("文" * 100_000)) and not counter.emits
+
+
 def test_count_tokens_keeps_every_row(spark):
     docs = text_table(spark, [*ODD_TEXTS, None, "a", "a"]).selectExpr("doc_id", "text", "'old' as n_tokens")
     rows = token_counts.count_tokens(docs, PIECES, ["doc_id", "n_tokens"]).collect()

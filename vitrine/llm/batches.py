@@ -11,11 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+LONGEST_KEY = 256
+
+
 class Memo(dict):
     """A dictionary that computes missing values and starts afresh when it is full.
 
     Word frequencies are so uneven that a bounded table answers most lookups. The limit
-    bounds memory only; a value that was dropped is computed again.
+    bounds memory only; a value that was dropped is computed again. Long keys, such as whole
+    texts without a space, are never kept.
     """
 
     def __init__(self, compute: Callable, limit: int = 1 << 20):
@@ -24,6 +28,8 @@ class Memo(dict):
 
     def __missing__(self, key):
         value = self.compute(key)
+        if len(key) > LONGEST_KEY:
+            return value
         if len(self) >= self.limit:
             self.clear()
         self[key] = value

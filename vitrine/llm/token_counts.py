@@ -2,9 +2,9 @@
 
 No piece of a byte-pair vocabulary trained with white-space splitting has a space after
 another character. A text therefore falls into units, each a run of spaces with the word
-behind it, and no merge crosses from one unit into the next. The transducer rests in one
-state between units. Its transition on a unit emits the number of tokens that the model
-makes of it. Transitions are compiled from the model when they are first taken.
+behind it, and no merge crosses from one unit into the next. A transducer compiled from the
+model's pieces reads a word character by character and returns to its first state after it. What
+it emits on a short unit is remembered, as one transition over the whole unit.
 
 A text is read in chunks that may be cut anywhere. What a chunk does to the state is a
 small value: its open head, the tokens emitted in between and its open tail. These values
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import Memo, map_texts
+from vitrine.llm.word_transducer import WordTransducer
 
 CHUNK_CHARS = 1 << 16
 CONTEXT_TOKENS = 4096
@@ -44,13 +45,23 @@ class TokenCounter:
 
     def __init__(self, model_file: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        scores = {}
         for i in range(self.model.get_piece_size()):
-            if re.search("[^▁]▁", self.model.id_to_piece(i)):
+            piece = self.model.id_to_piece(i)
+            if re.search("[^▁]▁", piece):
                 raise ValueError(f"{model_file}: a piece spans two words, so units cannot be counted apart")
+            if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) or "▁▁" in piece):
+                scores[piece] = self.model.get_score(i)
+        self.words = WordTransducer(scores)
         self.emits = Memo(self._compile)
 
     def _compile(self, unit: str) -> int:
-        """Tokens of a unit, given without its first space, which the model puts before any text."""
+        """Tokens of a unit, given without its first space, which the model puts before any text.
+
+        Pieces of several spaces share one score, so their runs are left to the model.
+        """
+        if unit and unit[0] != " ":
+            return self.words.count("▁" + unit)
         if unit.strip(" "):
             return len(self.model.encode(unit))
         return len(self.model.encode("x " + unit)) - len(self.model.encode("x"))
