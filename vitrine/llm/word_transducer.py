@@ -34,10 +34,10 @@ class WordTransducer:
     Scores must differ. A character that is no piece counts as its UTF-8 bytes.
     """
 
-    def __init__(self, scores: dict[str, float], state_limit: int = 1 << 19):
+    def __init__(self, scores: dict[str, float], state_limit: int = 1 << 17):
         self.scores = scores
         self.beginnings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
-        self.neighbours = Memo(lambda pair: self.merge(pair[0] + pair[1]) == [part for part in pair if part])
+        self.neighbours = Memo(lambda pair: self.merge(pair[0] + pair[1]) == [part for part in pair if part], limit=1 << 18)
         self.start = State(FIRST)
         self.states: dict[tuple, State] = {}
         self.state_limit = state_limit
@@ -64,6 +64,8 @@ class WordTransducer:
                   ("", last, 0))
         if starts not in self.states:
             if len(self.states) >= self.state_limit:  # start afresh; what was dropped is compiled again
+                for old in self.states.values():
+                    old.moves.clear()  # states refer to each other in circles
                 self.states.clear()
                 self.start = State(FIRST)
             self.states[starts] = State(starts)
