@@ -161,6 +161,21 @@ def test_block_pairs_test_only_links_across():
     assert len(ngram_join.linked_pairs([a, a[:95], a[5:]], np.zeros(3, bool))) == 2
 
 
+def test_sketches_keep_links_and_part_other_sets():
+    random = np.random.default_rng(5)
+    # Sizes around a power of two, so some linked sets have twice as many ranges as others.
+    sets = []
+    for size in (60, 250, 500, 505, 2040):
+        first = np.unique(random.integers(0, 1 << 63, size, np.uint64) * np.uint64(2))
+        sets += [first, first[:-size // 10], np.unique(np.append(first, random.integers(0, 1 << 63, size // 8, np.uint64)))]
+    sizes, sketches = np.array([len(s) for s in sets]), [ngram_join.sketch(s) for s in sets]
+    pairs = ngram_join.likely_pairs(sizes, sketches, np.zeros(len(sets), bool))
+    assert sorted({a // 3 for a, _ in pairs}) == list(range(5)) and len(pairs) == 10
+    assert all(a // 3 == b // 3 for a, b in pairs)
+    upper = np.arange(len(sets)) % 3 == 2
+    assert all(upper[a] != upper[b] for a, b in ngram_join.likely_pairs(sizes, sketches, upper))
+
+
 def test_components_of_a_long_path(spark):
     path = spark.range(300).selectExpr("id * 7 % 301 as a", "(id + 1) * 7 % 301 as b")
     assert {r.component for r in connected_components(path).collect()} == {0}
