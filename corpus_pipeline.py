@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import ngram_join, packing, quality, toxic_spans
-from vitrine.session import materialize, remove_tables, temporary_tables
+from vitrine.session import lookup_table, materialize, remove_tables, temporary_tables
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     # Row numbers depend on how the table is read, so they are written once.
     rows = materialize(plain.withColumn("row", F.monotonically_increasing_id()))
     groups = ngram_join.near_duplicate_groups(rows, "row", at["text"])
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
+    copies = lookup_table(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row")))
     return rows.join(copies, "row", "left_anti").select(*plain.columns).toDF(*docs.columns)
 
 

@@ -46,3 +46,13 @@ def test_run_packs_what_is_left_and_leaves_one_table(spark, tmp_path):
     assert {r.doc_id for r in pieces.collect()} == set(range(5))
     assert len(set(os.listdir(tables)) - before) == 1
     assert corpus_pipeline.run(spark, corpus(spark, tmp_path / "none", [])).count() == 0
+
+
+def test_texts_stay_in_place_while_copies_are_removed(spark, tmp_path):
+    rnd = random.Random(6)
+    text = prose(rnd)
+    folder = corpus(spark, tmp_path, [(1, text), (2, text), (3, prose(rnd))])
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert left.count() == 2
