@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators import drivers
 from vitrine.operators.facts import unique_side
 from vitrine.operators.ranking import exact_percentiles, global_rank
 from vitrine.plans.shop import ShopJob
@@ -54,6 +55,17 @@ def test_hot_key_is_split_in_a_checked_join(spark):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def test_many_orders_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(drivers, "TASK_ORDERS", 100)
+    orders = spark.range(2000).selectExpr("id as order_id", "id % 7 as customer_id", "date'2020-01-02' as order_date")
+    lines = orders.selectExpr("order_id", "if(order_id % 2 = 0, 'p', null) as promo_id")
+    ships = orders.selectExpr("order_id", "date'2020-01-05' as ship_date")
+    rows = drivers.order_experience(orders, lines, orders.where("order_id < 5"), ships, orders.selectExpr("order_id", "4 as rating"))
+    found = rows.withColumn("task", F.spark_partition_id()).agg(F.count_distinct("task"), F.count("*"), F.count_if("has_promo"),
+                                                                F.count_if("is_returned"), F.sum("shipping_time")).first()
+    assert tuple(found) == (20, 2000, 1000, 5, 6000.0)
+
+
 # Made up for the test: texts with padding, quotes, commas, line breaks and missing values.
 ODD_ROWS = [(1, " MALE ", dt.date(2020, 1, 2)), (2, "west ", None), (3, 'a "quoted", text', None),
             (4, "two\nlines", None), (5, "", None), (6, None, None), (7, "back\\slash\\", None)]

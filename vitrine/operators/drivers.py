@@ -14,11 +14,27 @@ from vitrine.functions.exprs import div_or_null, sum_or_zero
 from vitrine.operators.customers import DROPPED, NEW
 from vitrine.operators.facts import TIERED_LINES_CTE, unique_side
 
+# A task that joins this many orders with all their inputs needs about half a GB.
+TASK_ORDERS = 1 << 18
+
+
+def _spread_orders(orders: DataFrame, rows: int) -> DataFrame:
+    """Deal many orders to a number of tasks that grows with them.
+
+    Order ids compress so well that partitions merged by their size on disk would overfill a task.
+    """
+    tasks = -(-rows // TASK_ORDERS)
+    if tasks <= 1:
+        return orders
+    usual = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return orders.repartition(max(tasks, usual), "order_id")
+
 
 def order_experience(shop_orders: DataFrame, order_lines: DataFrame, order_returns: DataFrame,
                      shipments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per order: returned, used a promotion, mean shipping days and mean review rating."""
     orders = unique_side(shop_orders.select("order_id", "customer_id", "order_date"), ["order_id"], "shop_orders")
+    orders = _spread_orders(orders, shop_orders.count())
     returned = order_returns.select("order_id").distinct().withColumn("_returned", F.lit(True))
     promo = order_lines.groupBy("order_id").agg(F.bool_or(F.col("promo_id").isNotNull()).alias("_promo"))
     # Mean of (ship_date - order_date) = mean ship day - order day, since the order day is fixed per order.
