@@ -132,3 +132,22 @@ def test_search_finds_all_of_a_large_group():
     assert len(found) == 3000 and all(found[i] <= linked[i] for i in range(3000))
     assert sum(found.values()) >= 0.98 * linked.sum()
     assert shard.beam < 100  # crowded vectors widen their own beam only
+
+
+def test_vectors_are_searched_in_few_shards(spark):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(1500, 32))
+    vectors = np.concatenate([vectors, vectors + random.normal(size=vectors.shape) * 0.15])
+    # A third group of 600 near copies is more than a shard holds.
+    vectors = np.concatenate([vectors, vectors[:1] + random.normal(size=(600, 32)) * 0.05])
+    table = spark.createDataFrame([(32, i, 1, v.tolist()) for i, v in enumerate(vectors)],
+                                  "size int, key bigint, copies bigint, vector array<double>")
+    sent = vector_links._deal(table, 60, 60 * 32).toPandas()
+    home = sent[sent["query"] == 0].set_index("key")["shard"]
+    assert len(home) == len(vectors) and home.value_counts().max() < 300
+    assert not sent.duplicated(["key", "shard"]).any()
+    assert len(sent) < 20 * len(vectors)  # not all of the 60 shards or more
+    reached = set(zip(sent["key"], sent["shard"]))
+    unit = vector_links.unit_rows(vectors)
+    links = np.argwhere(np.triu(unit @ unit.T >= 0.95, 1)).tolist()
+    assert sum((a, home[b]) in reached for a, b in links) >= 0.98 * len(links)
