@@ -52,6 +52,19 @@ def test_word_transducer_counts_like_the_merges():
     assert counter.count("文" * 100_000) == len(counter.model.encode("文" * 100_000)) and not counter.emits
 
 
+def test_neighbours_are_judged_without_merging_them_again(monkeypatch):
+    words, rnd = token_counts.TokenCounter(PIECES).words, random.Random(5)
+    pieces = [piece for piece in words.scores if len(piece) > 1]
+    pairs = [(rnd.choice(pieces), rnd.choice(pieces)) for _ in range(3000)]
+    pairs += [(piece[:i], piece[i:]) for piece in pieces[:6000] for i in range(1, len(piece))
+              if piece[:i] in words.scores and piece[i:] in words.scores]
+    expected = [words.merge(a + b) == [a, b] for a, b in pairs]
+    for piece in pieces:
+        words.halves[piece]
+    monkeypatch.setattr(words, "merge", None)
+    assert [words.neighbours[pair] for pair in pairs] == expected and len(set(expected)) == 2
+
+
 def test_count_tokens_keeps_every_row(spark):
     docs = text_table(spark, [*ODD_TEXTS, None, "a", "a"]).selectExpr("doc_id", "text", "'old' as n_tokens")
     rows = token_counts.count_tokens(docs, PIECES, ["doc_id", "n_tokens"]).collect()
