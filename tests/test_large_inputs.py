@@ -64,6 +64,8 @@ def test_many_orders_are_dealt_to_more_tasks(spark, monkeypatch):
     found = rows.withColumn("task", F.spark_partition_id()).agg(F.count_distinct("task"), F.count("*"), F.count_if("has_promo"),
                                                                 F.count_if("is_returned"), F.sum("shipping_time")).first()
     assert tuple(found) == (20, 2000, 1000, 5, 6000.0)
+    # The orders are dealt before their keys are counted, not only for the join.
+    assert rows._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
 
 
 # Made up for the test: texts with padding, quotes, commas, line breaks and missing values.

@@ -33,8 +33,9 @@ def _spread_orders(orders: DataFrame, rows: int) -> DataFrame:
 def order_experience(shop_orders: DataFrame, order_lines: DataFrame, order_returns: DataFrame,
                      shipments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per order: returned, used a promotion, mean shipping days and mean review rating."""
-    orders = unique_side(shop_orders.select("order_id", "customer_id", "order_date"), ["order_id"], "shop_orders")
-    orders = _spread_orders(orders, shop_orders.count())
+    # Dealt before the key check, or one task would count the ids of many more orders.
+    orders = _spread_orders(shop_orders.select("order_id", "customer_id", "order_date"), shop_orders.count())
+    orders = unique_side(orders, ["order_id"], "shop_orders")
     returned = order_returns.select("order_id").distinct().withColumn("_returned", F.lit(True))
     promo = order_lines.groupBy("order_id").agg(F.bool_or(F.col("promo_id").isNotNull()).alias("_promo"))
     # Mean of (ship_date - order_date) = mean ship day - order day, since the order day is fixed per order.
